@@ -96,7 +96,7 @@ def sheet_number(col: Column | str) -> Column:
 def first_date(col: Column | str, formats: list[str]) -> Column:
     """First format among ``formats`` that parses the text as a date wins."""
     c = _c(col)
-    return F.coalesce(*[F.try_to_date(c, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
 
 
 def round_half_up(col: Column | str, places: int) -> Column:
