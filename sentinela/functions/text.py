@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,7 +55,7 @@ def _fold_one(value: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).upper()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def unicode_fold(values: pd.Series) -> pd.Series:
     """Compatibility-decompose, drop combining marks and upper-case (null-safe)."""
     return values.map(_fold_one, na_action="ignore")

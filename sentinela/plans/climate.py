@@ -18,9 +18,20 @@ from sentinela.operators.ordered import forward_fill
 from sentinela.plans.weather import weather_daily
 from sentinela.sources.tables import read_table
 
-SENSOR, UNIT = F.col("fk_sensor"), F.col("fk_unid_medida")
-IS_ROOM_TEMPERATURE = (SENSOR == rules.ROOM) & (UNIT == rules.CELSIUS)
-IS_HUMIDITY = (SENSOR == rules.ROOM) & (UNIT == rules.PERCENT)
+def _sensor() -> F.Column:
+    return F.col("fk_sensor")
+
+
+def _unit() -> F.Column:
+    return F.col("fk_unid_medida")
+
+
+def _is_room_temperature() -> F.Column:
+    return (_sensor() == rules.ROOM) & (_unit() == rules.CELSIUS)
+
+
+def _is_humidity() -> F.Column:
+    return (_sensor() == rules.ROOM) & (_unit() == rules.PERCENT)
 
 
 def _timed(readings: DataFrame, value: F.Column, where: F.Column) -> DataFrame:
@@ -34,7 +45,7 @@ def _timed(readings: DataFrame, value: F.Column, where: F.Column) -> DataFrame:
 
 def _head_counts(readings: DataFrame, low: int = 0, high: int = 200) -> DataFrame:
     v = parse.truncate_toward_zero(parse.plain_decimal("valor")).cast("long")
-    rows = _timed(readings, v, SENSOR == rules.HEAD_COUNT)
+    rows = _timed(readings, v, _sensor() == rules.HEAD_COUNT)
     return rows.where(F.col("v").between(low, high))
 
 
@@ -78,7 +89,7 @@ def occupancy_hour_series(hourly: DataFrame) -> DataFrame:
 
 def hourly_occupancy_profile(readings: DataFrame) -> DataFrame:
     """Mean head count per day and hour across all sites, no range filter."""
-    rows = _timed(readings, parse.plain_decimal("valor"), SENSOR == rules.HEAD_COUNT).where(
+    rows = _timed(readings, parse.plain_decimal("valor"), _sensor() == rules.HEAD_COUNT).where(
         F.col("v").isNotNull()
     )
     return rows.groupBy(F.to_date("t").alias("data"), F.hour("t").alias("hora")).agg(
@@ -88,14 +99,14 @@ def hourly_occupancy_profile(readings: DataFrame) -> DataFrame:
 
 def occupancy_temperature_overlay(readings: DataFrame) -> DataFrame:
     """Hourly occupancy and room temperature side by side, 0 for a missing side."""
-    occ = SENSOR == rules.HEAD_COUNT
-    rows = _timed(readings, parse.plain_decimal("valor"), occ | IS_ROOM_TEMPERATURE).where(
+    occ = _sensor() == rules.HEAD_COUNT
+    rows = _timed(readings, parse.plain_decimal("valor"), occ | _is_room_temperature()).where(
         F.col("v").isNotNull()
     )
     return rows.groupBy(F.to_date("t").alias("data"), F.hour("t").alias("hora")).agg(
         F.coalesce(F.avg(F.when(occ, F.col("v"))).cast("double"), F.lit(0.0)).alias("ocupacao_media"),
         F.coalesce(
-            F.avg(F.when(IS_ROOM_TEMPERATURE, F.col("v"))).cast("double"), F.lit(0.0)
+            F.avg(F.when(_is_room_temperature(), F.col("v"))).cast("double"), F.lit(0.0)
         ).alias("temperatura_media"),
     )
 
@@ -107,9 +118,9 @@ def occupancy_temperature_profile(readings: DataFrame) -> DataFrame:
     text without a number counts as 0.  One aggregation with 48 conditional
     means per (site, day) replaces a join to an hour calendar.
     """
-    occ = SENSOR == rules.HEAD_COUNT
+    occ = _sensor() == rules.HEAD_COUNT
     value = F.coalesce(parse.sheet_number("valor"), F.lit(0.0))
-    rows = _timed(readings, value, occ | IS_ROOM_TEMPERATURE).withColumn("h", F.hour("t"))
+    rows = _timed(readings, value, occ | _is_room_temperature()).withColumn("h", F.hour("t"))
     means = []
     for h in range(24):
         at = F.col("h") == h
@@ -117,7 +128,7 @@ def occupancy_temperature_profile(readings: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(h).alias("hora"),
                 F.coalesce(F.avg(F.when(at & occ, F.col("v"))), F.lit(0.0)).alias("ocupacao_media"),
-                F.coalesce(F.avg(F.when(at & IS_ROOM_TEMPERATURE, F.col("v"))), F.lit(0.0)).alias(
+                F.coalesce(F.avg(F.when(at & _is_room_temperature(), F.col("v"))), F.lit(0.0)).alias(
                     "temperatura_media"
                 ),
             )
@@ -128,10 +139,10 @@ def occupancy_temperature_profile(readings: DataFrame) -> DataFrame:
 
 def room_hourly_means(readings: DataFrame) -> DataFrame:
     """Mean room temperature (12-37) and humidity (0-100) per site and hour."""
-    rows = _timed(readings, parse.plain_decimal("valor"), IS_ROOM_TEMPERATURE | IS_HUMIDITY)
+    rows = _timed(readings, parse.plain_decimal("valor"), _is_room_temperature() | _is_humidity())
     v = F.col("v")
-    keep = (IS_ROOM_TEMPERATURE & v.between(12, 37)) | (IS_HUMIDITY & v.between(0, 100))
-    unit_label = F.when(UNIT == rules.CELSIUS, rules.UNIT_LABELS[rules.CELSIUS]).otherwise(
+    keep = (_is_room_temperature() & v.between(12, 37)) | (_is_humidity() & v.between(0, 100))
+    unit_label = F.when(_unit() == rules.CELSIUS, rules.UNIT_LABELS[rules.CELSIUS]).otherwise(
         rules.UNIT_LABELS[rules.PERCENT]
     )
     return (
@@ -143,7 +154,7 @@ def room_hourly_means(readings: DataFrame) -> DataFrame:
 
 def humidity_hourly_grid(readings: DataFrame) -> DataFrame:
     """Hourly mean humidity per site on a gap-free hour grid, empty hours null."""
-    rows = _timed(readings, parse.plain_decimal("valor"), IS_HUMIDITY).where(F.col("v").between(0, 100))
+    rows = _timed(readings, parse.plain_decimal("valor"), _is_humidity()).where(F.col("v").between(0, 100))
     hourly = rows.groupBy("fk_upa", calendar.hour_start(F.col("t")).alias("hora")).agg(
         F.count(F.lit(1)).alias("leituras"), F.avg("v").cast("double").alias("umidade_media")
     )
@@ -163,7 +174,7 @@ def humidity_mart(readings: DataFrame, sites: DataFrame, daily_weather: DataFram
     rows = _timed(
         readings.where(valor.isNotNull() & (F.trim(valor) != "")),
         parse.plain_decimal("valor"),
-        IS_HUMIDITY,
+        _is_humidity(),
     ).where(F.col("v").between(0, 100))
     hourly = rows.groupBy(
         "fk_upa", F.to_date("t").alias("data"), F.date_format("t", "HH:00:00").alias("hora")
@@ -203,7 +214,7 @@ def humidity_breaches(mart: DataFrame, low: float = 40, high: float = 70) -> Dat
 def indoor_outdoor_temperature(readings: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """Mean indoor room temperature and the outdoor mean per site and day."""
     value = parse.sheet_number("valor").cast("decimal(38,10)")
-    rows = _timed(readings, value, IS_ROOM_TEMPERATURE)
+    rows = _timed(readings, value, _is_room_temperature())
     per_day = rows.groupBy("fk_upa", F.to_date("t").alias("data")).agg(
         parse.round_half_up(F.avg("v"), 1).alias("interna")
     )
@@ -215,16 +226,16 @@ def indoor_outdoor_temperature(readings: DataFrame, daily_weather: DataFrame) ->
 
 def monthly_mart(readings: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """Per month with body temperatures: patient mean, outdoor mean, head count."""
-    rows = _timed(readings, parse.plain_decimal("valor"), SENSOR.isin(rules.BODY_TEMPERATURE, rules.HEAD_COUNT))
+    rows = _timed(readings, parse.plain_decimal("valor"), _sensor().isin(rules.BODY_TEMPERATURE, rules.HEAD_COUNT))
     rows = rows.where(F.col("v").isNotNull())
-    body = SENSOR == rules.BODY_TEMPERATURE
+    body = _sensor() == rules.BODY_TEMPERATURE
     per_month = rows.groupBy(F.year("t").alias("ano"), F.month("t").alias("mes")).agg(
         F.count_if(body & F.col("v").between(34, 42)).alias("_n_body"),
         parse.round_half_up(F.avg(F.when(body & F.col("v").between(34, 42), F.col("v"))), 1).alias(
             "temperatura_paciente"
         ),
         F.coalesce(
-            parse.round_half_up(F.avg(F.when(SENSOR == rules.HEAD_COUNT, F.col("v"))), 2), F.lit(0.0)
+            parse.round_half_up(F.avg(F.when(_sensor() == rules.HEAD_COUNT, F.col("v"))), 2), F.lit(0.0)
         ).alias("pessoas"),
     )
     outdoor = (
@@ -293,9 +304,9 @@ ROOM_SERIES = {"temperatura": (rules.CELSIUS, 10, 40), "umidade": (rules.PERCENT
 def room_series_cleaning(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Carry the last value forward per series and site, then replace values
     outside the valid range by the series' approximate median."""
-    medida = F.when(UNIT == rules.CELSIUS, "temperatura").when(UNIT == rules.PERCENT, "umidade")
+    medida = F.when(_unit() == rules.CELSIUS, "temperatura").when(_unit() == rules.PERCENT, "umidade")
     rows = _timed(
-        readings, parse.plain_decimal("valor", "double"), (SENSOR == rules.ROOM) & UNIT.isin(1, 2)
+        readings, parse.plain_decimal("valor", "double"), (_sensor() == rules.ROOM) & _unit().isin(1, 2)
     ).withColumn("medida", medida)
     filled = _filled_series(rows, ["medida", "fk_upa"])
     bad = None
@@ -310,7 +321,7 @@ def room_series_cleaning(readings: DataFrame, accuracy: int = 10000) -> DataFram
 def daily_footfall(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Daily mean head count across sites after forward fill per site and
     replacement of negative counts by the approximate median."""
-    rows = _timed(readings, parse.plain_decimal("valor", "double"), SENSOR == rules.HEAD_COUNT)
+    rows = _timed(readings, parse.plain_decimal("valor", "double"), _sensor() == rules.HEAD_COUNT)
     filled = _filled_series(rows, ["fk_upa"])
     cleaned = _replace_outliers(filled, [], F.col("filled") < 0, accuracy)
     return cleaned.groupBy(F.to_date("t").alias("data")).agg(
