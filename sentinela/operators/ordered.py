@@ -44,20 +44,23 @@ def forward_fill(
     order: list[Column],
     bucket: Column,
     out: str | None = None,
+    order_key: list[Column] | None = None,
 ) -> DataFrame:
     """Replace a null ``value`` by the last earlier non-null value of its group.
 
     ``by`` names the grouping columns, ``order`` the sort within a group (it
     must be total up to rows that carry equal values), and ``bucket`` a
     monotone, non-null function of the sort key that splits a group into
-    ordered pieces.  Leading nulls stay null.
+    ordered pieces.  ``order_key`` gives the same order as plain ascending
+    values (defaults to ``order``, which must then be plain columns); it
+    picks each bucket's last non-null value.  Leading nulls stay null.
     """
     out = out or value
     rows = df.withColumn(_BUCKET, bucket)
     w_in = _bucket_window(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("__local", F.last(value, ignorenulls=True).over(w_in))
 
-    order_key = F.struct(*order)
+    order_key = F.struct(*(order_key or order))
     summary = rows.groupBy(*by, _BUCKET).agg(
         F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order_key)).alias("__last")
     )

@@ -72,3 +72,15 @@ def test_forward_fill_matches_sequential_model(spark):
         if v is not None:
             last[g] = v
         assert result[(g, k)] == (v if v is not None else last.get(g))
+
+
+def test_forward_fill_with_sort_directions_runs_fully(spark):
+    rows = [(1, 1, None), (1, 1, 5.0), (1, 2, None), (2, 1, None)]
+    df = spark.createDataFrame(rows, "g int, k long, v double")
+    got = forward_fill(
+        df, "v", ["g"], [F.col("k").asc(), F.col("v").asc_nulls_first()], F.col("k"), out="f",
+        order_key=[F.col("k"), F.col("v")],
+    )
+    got.write.format("noop").mode("overwrite").save()
+    result = sorted(((r.g, r.k, r.f) for r in got.collect()), key=lambda x: (x[0], x[1], x[2] or -1))
+    assert result == [(1, 1, None), (1, 1, 5.0), (1, 2, 5.0), (2, 1, None)]
