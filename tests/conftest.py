@@ -20,7 +20,7 @@ def spark():
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sentinela-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sentinela-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
