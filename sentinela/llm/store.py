@@ -27,5 +27,5 @@ def new_file(folder: str, suffix: str):
     uri = f"{folder.rstrip('/')}/{uuid.uuid4().hex}{suffix}"
     store, path = open_store(uri)
     store.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with store.open_output_stream(path) as stream:
+    with store.open_output_stream(path, compression=None) as stream:
         yield stream, uri
