@@ -17,6 +17,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -33,7 +34,7 @@ MAGIC = b"IDSEQ01\n"
 # width of an id, documents without an id, bytes of ids, starts and doc ids
 _FOOTER = struct.Struct("<qqqqq")
 READ_IDS = 1 << 21
-KEPT_PIECES = 300_000
+KEPT_PIECES = 1_000_000
 KEPT_LETTERS = 40
 
 
@@ -47,31 +48,37 @@ class PieceEncoder:
     """
 
     cut = re.compile(r"(?<=\S) (?=\S)")
+    double = re.compile(r"\s\s|^\s|\s$")
 
     def __init__(self, path: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a control string inside a text is ordinary text
-        self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
-        self.end = np.array([end_id], self.dtype).tobytes()
+        self.code = "H" if max(self.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "I"
+        self.dtype = np.dtype(self.code)
+        self.end = array(self.code, [end_id]).tobytes()
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return {p: np.array(e.ids, self.dtype).tobytes() for p, e in zip(pieces, found, strict=True)}
+    def _pieces(self, text: str) -> list[str]:
+        """Pieces without the space before them; the first one, which has none, gets one to tell it apart."""
+        pieces = self.cut.split(text) if self.double.search(text) else text.split(" ")
+        pieces[0] = " " + pieces[0]
+        return pieces
+
+    def _learn(self, pieces: list[str]) -> None:
+        as_written = [p[1:] if p[0] == " " else " " + p for p in pieces]
+        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(as_written, add_special_tokens=False), strict=True):
+            self.known[piece] = array(self.code, found.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes of ``dtype``, the end id last."""
-        split = []
-        for text in texts:
-            head, *rest = self.cut.split(text)
-            split.append([head, *(" " + p for p in rest)])
+        split = [self._pieces(text) for text in texts]
         if len(self.known) > KEPT_PIECES:
             self.known = {}
-        new = set().union(*split).difference(self.known)
-        self.known |= self._learn(list(new))
-        encoded = [b"".join([*map(self.known.__getitem__, pieces), self.end]) for pieces in split]
+        new = list(set().union(*split).difference(self.known))
+        self._learn(new)
+        encoded = [b"".join(map(self.known.__getitem__, pieces)) + self.end for pieces in split]
         for piece in new:
             if len(piece) > KEPT_LETTERS:
                 del self.known[piece]
