@@ -127,7 +127,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_run: int = MIN
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold no benchmark item, with all their columns."""
     found = find_contamination(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

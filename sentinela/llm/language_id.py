@@ -147,9 +147,8 @@ def predict_language(docs: DataFrame, model: LanguageFilter, keep: tuple[str, ..
     text if the filter has no language.  Equal shares fall to the language that
     comes first.  The score is the winner's part of all languages' shares.
     """
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
-    rows = docs.select(*keep, F.col("text").alias("text"))
-    return rows.mapInArrow(partial(_predict, model), f"{schema}, lang_pred string, score double")
+    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    return docs.select(*keep, "text").mapInArrow(partial(_predict, model), schema)
 
 
 def held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
@@ -170,10 +169,6 @@ def identifiable_documents(docs: DataFrame, least_score: float = 0.0) -> DataFra
 
     Those that are ``und`` or score below ``least_score`` go.
     """
-    model = learn_filter(docs)
-    columns = docs.columns
-    others = tuple(c for c in columns if c != "text")
-    rows = docs.select(*others, "text", F.col("text").alias("body"))
-    found = predict_language(rows, model, (*others, "body"))
-    kept = found.where((F.col("lang_pred") != "und") & (F.col("score") >= least_score))
-    return kept.withColumnRenamed("body", "text").select(*columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    found = predict_language(rows, learn_filter(docs), ("row",))
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= least_score)).select("row.*")

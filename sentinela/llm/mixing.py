@@ -125,7 +125,7 @@ def mix_sources(
 
     ``repeats`` is how often the mix takes the document, 0 to ``cap``.  The
     result is the same on every run: ties in the seeded hash fall to the lower
-    doc_id.  A null text has size 0; null sources form one source; documents
+    doc_id, and rows that share one are drawn one by one.  A null text has size 0; null sources form one source; documents
     without words follow the whole repeats of their source.  Columns of docs
     with the names added here are replaced.
     """
@@ -169,9 +169,8 @@ def mix_sources(
 
 def repeated_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as the mix takes it, with the columns of docs."""
-    mixed = mix_sources(docs)
-    copies = mixed.withColumn("copy", F.explode(F.expr("array_repeat(0, repeats)")))
-    return copies.select(*docs.columns)
+    mixed = mix_sources(docs.select("doc_id", "source", "text", F.struct("*").alias("row")))
+    return mixed.select(F.explode(F.expr("array_repeat(row, repeats)")).alias("row")).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

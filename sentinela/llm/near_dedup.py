@@ -191,9 +191,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Documents without near duplicates: of each group the one with the smallest doc_id, with all its columns."""
-    gone = near_duplicates(docs, words, percent).where("NOT kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti").dropDuplicates(["doc_id"])
+    """Documents without near duplicates: of each group the one with the smallest doc_id, with all its columns.
+
+    Of rows that repeat both doc_id and text one stays.  Rows without a doc_id
+    all stay, as nothing tells them apart.
+    """
+    spark = docs.sparkSession
+    folder = scratch_path(spark, "one-of-each")
+    near_duplicates(docs, words, percent).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("kept").alias("kept")
+    ).where("n > 1 OR NOT kept").write.parquet(folder)
+    found = spark.read.parquet(folder)
+    gone, again = found.where("NOT kept"), found.where("kept")
+    left = docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
+    once = left.join(again, left["doc_id"] == again["doc_id"], "left_anti")
+    repeated = left.join(again, left["doc_id"] == again["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
