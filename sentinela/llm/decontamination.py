@@ -103,9 +103,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_run: int = MIN
         items.select("item", "item_id", F.col("words").alias("item_words"), F.col("template").alias("item_template")), "item"
     )
     pairs = pairs.withColumn("words", words_of(F.col("text"))).drop("text", "hit_id", "item")
-    # the part of the document beside the item, padded where it sticks out
-    pairs = pairs.withColumn("part", F.transform("item_words", lambda w, i: F.get("words", F.col("shift") + i))).drop("words")
-    pairs = pairs.withColumn("part_template", template_of(F.coalesce("part", F.array())))
+    # the part of the document beside the item; where the item starts before the document, nothing is there
+    nothing = F.array_repeat(F.lit(None).cast("string"), F.greatest(-F.col("shift"), F.lit(0)))
+    beside = F.slice("words", F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("item_words"))
+    pairs = pairs.withColumn("part", F.slice(F.concat(nothing, beside), F.lit(1), F.size("item_words"))).drop("words")
+    pairs = pairs.withColumn("part_template", template_of(F.col("part")))
     same = F.zip_with("part_template", "item_template", lambda x, y: F.coalesce((x == y).cast("string"), F.lit("false")))
     pairs = pairs.withColumn("run", F.array_max(F.transform(F.split(F.array_join(same, ","), "false"), lambda x: F.size(F.split(x, "true")) - 1)))
     slots = F.filter(

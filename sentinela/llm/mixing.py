@@ -13,6 +13,8 @@ of a group, and one task sees a source's histogram, never its documents.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,10 +41,13 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, fit_words:
     if budget <= 0 or total == 0:
         return taken
     share, carry = max(0, budget - fit_words) / total, 0.0
-    for i in np.argsort(-lengths, kind="stable"):
-        if lengths[i]:
+    # the shortest items are left to the fit, which needs them for the last few words
+    longest_first = np.argsort(-lengths, kind="stable")
+    up_to = np.cumsum((lengths * counts)[longest_first][::-1])[::-1]
+    for i, words in zip(longest_first, up_to, strict=True):
+        if 2 * words > fit_words:
             carry += share * lengths[i] * counts[i]
-            taken[i] = min(counts[i], int(carry // lengths[i]))
+            taken[i] = min(counts[i], int(carry // lengths[i]), math.ceil(share * counts[i]))
             carry -= taken[i] * lengths[i]
     rest = budget - int((taken * lengths).sum())
     left = counts - taken

@@ -75,12 +75,13 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("n_repeat_words", F.when(F.col("_placed").isNull(), 0).otherwise(covered).cast("long")).drop("_placed")
 
 
-def order_rules(measured: DataFrame, rules: dict[str, str] = RULES, rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by falling rejections per second on up to ``rows`` rows of ``measured``."""
-    spark = measured.sparkSession
+def order_rules(docs: DataFrame, rules: dict[str, str] = RULES, rows: int = SAMPLE_ROWS) -> list[str]:
+    """Rule names by falling rejections per second on up to ``rows`` texts of ``docs``."""
+    spark = docs.sparkSession
     folder = scratch_path(spark, "rule-sample")
-    measured.limit(rows).coalesce(1).write.parquet(folder)
-    sample = spark.read.parquet(folder)
+    docs.select("text").limit(rows).write.parquet(f"{folder}/texts")
+    with_measures(spark.read.parquet(f"{folder}/texts")).write.parquet(f"{folder}/measured")
+    sample = spark.read.parquet(f"{folder}/measured")
     worth = {}
     for name, rule in rules.items():
         start = time.perf_counter()
@@ -99,8 +100,7 @@ def judge(docs: DataFrame, rules: dict[str, str] = RULES, order: list[str] | Non
     added = ["n_words", "n_lines", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     measured = with_measures(docs.drop(*added, "base_failed", "rejected_by", "kept"))
     if order is None:
-        few = docs.limit(SAMPLE_ROWS)
-        order = order_rules(with_measures(few.select("text")), rules)
+        order = order_rules(docs, rules)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     cascade = F.when(failed, F.lit(None).cast("string"))
     for name in order:
