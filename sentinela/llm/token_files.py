@@ -48,7 +48,7 @@ class PieceEncoder:
     """
 
     cut = re.compile(r"(?<=\S) (?=\S)")
-    double = re.compile(r"\s\s|^\s|\s$")
+    rare_space = re.compile(r"[^\S \n]")
 
     def __init__(self, path: str, end_id: int):
         from tokenizers import Tokenizer
@@ -58,18 +58,35 @@ class PieceEncoder:
         self.code = "H" if max(self.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "I"
         self.dtype = np.dtype(self.code)
         self.end = array(self.code, [end_id]).tobytes()
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():  # a byte-level vocabulary writes each byte as one character
+            self.id_bytes[i] = len(token)
         self.known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
         """Pieces without the space before them; the first one, which has none, gets one to tell it apart."""
-        pieces = self.cut.split(text) if self.double.search(text) else text.split(" ")
+        edged = f" {text} "  # plain if every space stands between two visible characters
+        plain = not ("  " in edged or " \n" in edged or "\n " in edged or self.rare_space.search(text))
+        pieces = text.split(" ") if plain else self.cut.split(text)
         pieces[0] = " " + pieces[0]
         return pieces
 
     def _learn(self, pieces: list[str]) -> None:
-        as_written = [p[1:] if p[0] == " " else " " + p for p in pieces]
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(as_written, add_special_tokens=False), strict=True):
-            self.known[piece] = array(self.code, found.ids).tobytes()
+        """Encode new pieces: those that follow a space in one go, cut apart by the bytes each id stands for."""
+        for piece in [p for p in pieces if p[0] == " "]:
+            self.known[piece] = array(self.code, self._ids(piece[1:])).tobytes()
+        pieces = [p for p in pieces if p[0] != " "]
+        ids = np.array(self._ids("".join([" " + p for p in pieces])), self.dtype)
+        ends = np.cumsum([len(p.encode()) + 1 for p in pieces])
+        cuts = (np.searchsorted(np.cumsum(self.id_bytes[ids]), ends) + 1) * self.dtype.itemsize
+        data, start = ids.tobytes(), 0
+        for piece, end in zip(pieces, cuts.tolist(), strict=True):
+            self.known[piece] = data[start:end]
+            start = end
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes of ``dtype``, the end id last."""
