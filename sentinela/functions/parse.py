@@ -93,6 +93,27 @@ def sheet_number(col: Column | str) -> Column:
     return F.when(number != "", number.try_cast("double"))
 
 
+def whole_json(text: Column | str) -> Column:
+    """Text that is one JSON value and nothing else, as a variant; else null.
+
+    Parsers stop after the first value, so the text is read as the first item
+    of a list whose second item must follow it.
+    """
+    end = "\x01end of text\x01"
+    listed = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(',"\\u0001end of text\\u0001"]')))
+    ended = F.try_variant_get(listed, "$[1]", "string") == end
+    return F.when(ended, F.variant_get(listed, "$[0]", "variant"))
+
+
+def computed_once(df):
+    """The same rows, with every column computed before any later filter.
+
+    A filter on a parsed column is otherwise pushed below the parsing, which
+    then runs once for the filter and again for each column.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def first_date(col: Column | str, formats: list[str]) -> Column:
     """First format among ``formats`` that parses the text as a date wins."""
     c = _c(col)

@@ -1,10 +1,8 @@
 """Encrypted CSV files: decrypt whole files on the executors and parse them.
 
-Each file is one AES-GCM ciphertext of a header CSV text.  Files are read with
-the ``binaryFile`` source (one row per file), decrypted with
-``try_aes_decrypt`` (a wrong key or a damaged file gives null and the file is
-skipped), split into lines and parsed with ``from_csv`` against the caller's
-schema.  No plaintext is staged on disk.
+Each file is one AES-GCM ciphertext (12-byte nonce, ciphertext, 16-byte tag) of
+a CSV text with a header.  A wrong key or a damaged file gives null and the file
+is skipped.  No plaintext is staged on disk.
 """
 
 from __future__ import annotations
@@ -17,29 +15,19 @@ class NothingDecrypted(RuntimeError):
     """Raised when no input file could be decrypted."""
 
 
-def decrypted_files(spark: SparkSession, paths: str | list[str], key: bytes) -> DataFrame:
-    """path and plaintext (string) of every file that decrypts with ``key``."""
+def whole_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """caminho and conteudo of every file under ``paths``."""
     files = spark.read.format("binaryFile").load(paths)
-    plain = F.try_aes_decrypt(F.col("content"), F.lit(bytearray(key)), F.lit("GCM"), F.lit("DEFAULT"))
-    return files.select("path", F.make_valid_utf8(plain.cast("string")).alias("text")).where(
-        F.col("text").isNotNull()
-    )
+    return files.select(F.col("path").alias("caminho"), F.col("content").alias("conteudo"))
 
 
-def encrypted_csv_scan(
-    spark: SparkSession, paths: str | list[str], key: bytes, schema: str, sep: str = ","
-) -> DataFrame:
-    """Rows of every decryptable file under ``paths``, parsed with ``schema``.
+def decrypted_files(files: DataFrame, key: bytes) -> DataFrame:
+    """The files that ``key`` decrypts, with their plain content.
 
-    The header line of each file is skipped; column names come from
-    ``schema``.  Raises :class:`NothingDecrypted` when no file decrypts (a
-    count over one row per file, never over the rows themselves).
+    Raises :class:`NothingDecrypted` when there is none.
     """
-    files = decrypted_files(spark, paths, key)
-    if files.limit(1).count() == 0:
-        raise NothingDecrypted(f"no file under {paths} could be decrypted")
-    lines = files.select(
-        "path", F.posexplode(F.split(F.col("text"), r"\r?\n")).alias("line_no", "line")
-    ).where((F.col("line_no") > 0) & (F.col("line") != ""))
-    parsed = lines.select(F.from_csv("line", schema, {"sep": sep}).alias("r"))
-    return parsed.select("r.*")
+    plain = F.try_aes_decrypt(F.col("conteudo"), F.lit(bytearray(key)), F.lit("GCM"), F.lit("DEFAULT"))
+    found = files.select("caminho", plain.alias("conteudo")).where(F.col("conteudo").isNotNull())
+    if found.isEmpty():
+        raise NothingDecrypted("no file could be decrypted with this key")
+    return found

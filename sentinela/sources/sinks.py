@@ -1,53 +1,43 @@
 """Writers for the trusted and client zones.
 
-``replace_table`` overwrites a Parquet table in parallel.  ``write_delimited``
-writes header CSV (comma or semicolon, any encoding) in parallel.
-``publish_csv_file`` produces one named CSV file for small client extracts:
-it writes one part into a staging folder next to the target, then renames it
-over the target through the Hadoop file system, so readers never see a
-half-written file; the staging folder it created is removed afterwards.
+A published table is a folder of versions.  Every run writes a version of its
+own and readers take the newest, so a new result replaces the old one in a
+single step, a stopped run leaves the old one in place, and nothing that an
+earlier run wrote is deleted.
 """
 
 from __future__ import annotations
 
+import os
+import time
 import uuid
 
-from pyspark.sql import DataFrame
-
-
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Fully replace the Parquet table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def write_delimited(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8") -> None:
-    """Overwrite a folder of header CSV files."""
-    df.write.mode("overwrite").option("header", True).option("sep", sep).option(
-        "encoding", encoding
-    ).csv(path)
-
-
-def _fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def publish_csv_file(df: DataFrame, target: str, sep: str = ",", encoding: str = "UTF-8") -> None:
-    """Replace ``target`` with one CSV file holding ``df`` (small results only)."""
-    spark = df.sparkSession
-    staging = f"{target}.staging-{uuid.uuid4().hex}"
-    write_delimited(df.coalesce(1), staging, sep, encoding)
-    staging_path, fs = _fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    target_path, _ = _fs(spark, target)
-    if fs.exists(target_path):
-        fs.delete(target_path, False)
-    if not fs.rename(parts[0], target_path):
-        raise RuntimeError(f"could not move the CSV file to {target}")
-    fs.delete(staging_path, True)
+from pyspark.sql import DataFrame, SparkSession
+
+from sentinela.sources.tables import shared_dir
+
+VERSION = "versao"
+
+
+def publish(df: DataFrame, folder: str, file_format: str = "parquet", **options: object) -> DataFrame:
+    """Write ``df`` as the newest version of the table in ``folder`` and return what was written.
+
+    ``file_format`` and ``options`` are those of Spark's writers, such as
+    ``csv`` with ``sep``, ``header`` and ``encoding``.
+    """
+    path = os.path.join(folder, f"{VERSION}={time.time_ns()}-{uuid.uuid4().hex[:8]}")
+    df.write.format(file_format).options(**options).save(path)
+    return df.sparkSession.read.format(file_format).options(**options).schema(df.schema).load(path)
+
+
+def latest(spark: SparkSession, folder: str, file_format: str = "parquet", **options: object) -> DataFrame:
+    """The newest version of a published table."""
+    versions = spark.read.format(file_format).options(**options).load(folder)
+    newest = versions.agg({VERSION: "max"}).head()[0]
+    return versions.where(versions[VERSION] == newest).drop(VERSION)
+
+
+def published(df: DataFrame, name: str, file_format: str = "parquet", **options: object) -> DataFrame:
+    """``publish`` to the table ``name`` in the cluster's shared folder."""
+    folder = os.path.join(shared_dir(df.sparkSession), "sentinela", "tables", name)
+    return publish(df, folder, file_format, **options)

@@ -6,26 +6,23 @@ import os
 import tempfile
 
 from sentinela.plans import public_health
-from sentinela.sources.sinks import publish_csv_file, replace_table
+from sentinela.sources.sinks import latest, publish
 from sentinela.sources.tables import read_table
 
 
-def test_publish_csv_file_replaces_target(spark, small):
-    out = tempfile.mkdtemp(prefix="run-sink-")
-    target = os.path.join(out, "febre_amarela.csv")
+def test_published_text_equals_the_rows(spark, small):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-sink-"), "febre_amarela")
     cases = public_health.yellow_fever_cases(read_table(spark, small, "fever_cases"))
-    publish_csv_file(cases, target, sep=";")
-    publish_csv_file(cases, target, sep=";")
-    assert os.path.isfile(target)
-    back = spark.read.option("header", True).option("sep", ";").csv(target)
-    assert back.count() == cases.count()
-    # Only the published file is left (the local file system keeps a hidden checksum beside it).
-    assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == ["febre_amarela.csv"]
+    dialect = {"header": True, "sep": ";", "encoding": "ISO-8859-1", "nullValue": "NULL"}
+    for _ in range(2):
+        back = publish(cases, out, "csv", **dialect)
+    assert sorted(map(str, back.collect())) == sorted(map(str, cases.collect()))
+    assert latest(spark, out, "csv", **dialect).count() == cases.count()
 
 
-def test_replace_table_keeps_only_new_rows(spark, small):
+def test_new_version_keeps_only_new_rows(spark, small):
     out = os.path.join(tempfile.mkdtemp(prefix="run-sink-"), "t")
     sites = read_table(spark, small, "sites")
-    replace_table(sites, out)
-    replace_table(sites.limit(3), out)
-    assert spark.read.parquet(out).count() == 3
+    publish(sites, out)
+    assert publish(sites.limit(3), out).count() == 3
+    assert latest(spark, out).count() == 3
