@@ -16,6 +16,7 @@ from sentinela import rules
 from sentinela.functions import calendar, classify, parse
 from sentinela.operators.ordered import forward_fill
 from sentinela.plans.weather import weather_daily
+from sentinela.sources.sinks import published
 from sentinela.sources.tables import read_table
 
 def _sensor() -> F.Column:
@@ -44,7 +45,7 @@ def _timed(readings: DataFrame, value: F.Column, where: F.Column) -> DataFrame:
 
 
 def _head_counts(readings: DataFrame, low: int = 0, high: int = 200) -> DataFrame:
-    v = parse.truncate_toward_zero(parse.plain_decimal("valor")).cast("long")
+    v = parse.truncate_toward_zero(parse.plain_decimal("valor")).try_cast("long")
     rows = _timed(readings, v, _sensor() == rules.HEAD_COUNT)
     return rows.where(F.col("v").between(low, high))
 
@@ -213,7 +214,7 @@ def humidity_breaches(mart: DataFrame, low: float = 40, high: float = 70) -> Dat
 
 def indoor_outdoor_temperature(readings: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """Mean indoor room temperature and the outdoor mean per site and day."""
-    value = parse.sheet_number("valor").cast("decimal(38,10)")
+    value = parse.sheet_number("valor").try_cast("decimal(38,10)")
     rows = _timed(readings, value, _is_room_temperature())
     per_day = rows.groupBy("fk_upa", F.to_date("t").alias("data")).agg(
         parse.round_half_up(F.avg("v"), 1).alias("interna")
@@ -353,11 +354,11 @@ def _weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def occupancy_daily_job(spark, root):
-    return occupancy_daily(_readings(spark, root))
+    return published(occupancy_daily(_readings(spark, root)), "occupancy_daily")
 
 
 def occupancy_hourly_job(spark, root):
-    return occupancy_hourly(_readings(spark, root))
+    return published(occupancy_hourly(_readings(spark, root)), "occupancy_hourly")
 
 
 def occupancy_day_series_job(spark, root):
@@ -393,7 +394,7 @@ def _humidity_mart(spark, root):
 
 
 def humidity_mart_job(spark, root):
-    return _humidity_mart(spark, root)
+    return published(_humidity_mart(spark, root), "humidity_mart")
 
 
 def humidity_day_series_job(spark, root):
@@ -409,7 +410,7 @@ def indoor_outdoor_temperature_job(spark, root):
 
 
 def monthly_mart_job(spark, root):
-    return monthly_mart(_readings(spark, root), _weather(spark, root))
+    return published(monthly_mart(_readings(spark, root), _weather(spark, root)), "monthly_mart")
 
 
 def monthly_temperature_series_job(spark, root):
@@ -421,11 +422,11 @@ def occupancy_variation_job(spark, root):
 
 
 def room_series_cleaning_job(spark, root):
-    return room_series_cleaning(_readings(spark, root))
+    return published(room_series_cleaning(_readings(spark, root)), "room_series")
 
 
 def daily_footfall_job(spark, root):
-    return daily_footfall(_readings(spark, root))
+    return published(daily_footfall(_readings(spark, root)), "daily_footfall")
 
 
 def last_seven_days_footfall_job(spark, root):

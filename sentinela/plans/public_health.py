@@ -54,6 +54,8 @@ def flu_cases(raw: DataFrame, districts: list[str] | None = None) -> DataFrame:
         "idade",
         *[text.fold_accents(F.col(c)).alias(c) for c in ("municipio", "sexo", "sintomas", "outrosSintomas")],
         _flu_date(F.col("dataNotificacao")).alias("data_notificacao"),
+        # from the notification's own fields, so that the order of the rows changes no district
+        F.xxhash64("idade", "sexo", "sintomas", "outrosSintomas", "dataNotificacao").alias("_draw"),
     )
     kept = folded.where(
         F.col("idade").isNotNull()
@@ -63,7 +65,7 @@ def flu_cases(raw: DataFrame, districts: list[str] | None = None) -> DataFrame:
     )
     cases = consecutive_ids(kept, "id")
     names = F.array(*[F.lit(d) for d in districts])
-    draw = F.element_at(names, (F.pmod(F.xxhash64("id"), F.lit(len(districts))) + 1).cast("int"))
+    draw = F.element_at(names, (F.pmod("_draw", F.lit(len(districts))) + 1).cast("int"))
     return cases.select(
         "id",
         parse.whole_number("idade").alias("idade"),

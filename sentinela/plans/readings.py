@@ -5,13 +5,15 @@ and snapshots of the raw files.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela import rules
 from sentinela.functions import parse
-from sentinela.sources.tables import read_table
+from sentinela.sources.sinks import published
+from sentinela.sources.tables import read_table, shared_dir
 
 TRUSTED_COLUMNS = ["data_hora", "valor", "fk_sensor", "fk_unid_medida", "fk_upa"]
 
@@ -49,16 +51,14 @@ def trusted_readings(readings: DataFrame, rule_set: dict | None = None) -> DataF
     or outside their (sensor, unit) rule drop; sensors without a rule stay.
     """
     rule_set = rule_set or rules.TRUSTED_READING_RULES
-    return (
-        readings.select(
-            "data_hora",
-            _trusted_value().alias("valor"),
-            F.col("fk_sensor").cast("int"),
-            F.col("fk_unid_medida").cast("int"),
-            F.col("fk_upa").cast("int"),
-        )
-        .where(_trusted_keep(rule_set))
+    repaired = readings.select(
+        "data_hora",
+        _trusted_value().alias("valor"),
+        F.col("fk_sensor").cast("int"),
+        F.col("fk_unid_medida").cast("int"),
+        F.col("fk_upa").cast("int"),
     )
+    return parse.computed_once(repaired).where(_trusted_keep(rule_set))
 
 
 def reading_quality_audit(readings: DataFrame, rule_set: dict | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def reading_snapshot(readings: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
     """Append a snapshot under ``path``, filed by ``run_ts``; older runs stay."""
-    snapshot.write.mode("append").partitionBy("run_ts").parquet(path)
+    snapshot.withColumn("run", F.col("run_ts")).write.mode("append").partitionBy("run").parquet(path)
 
 
 # ---------------------------------------------------------------------------
@@ -110,7 +110,7 @@ def write_snapshot(snapshot: DataFrame, path: str) -> None:
 
 
 def trusted_readings_job(spark: SparkSession, root: str) -> DataFrame:
-    return trusted_readings(read_table(spark, root, "readings"))
+    return published(trusted_readings(read_table(spark, root, "readings")), "trusted_readings")
 
 
 def reading_quality_audit_job(spark: SparkSession, root: str) -> DataFrame:
@@ -123,4 +123,6 @@ def wide_sensor_table_job(spark: SparkSession, root: str) -> DataFrame:
 
 def reading_snapshot_job(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    return reading_snapshot(read_table(spark, root, "readings"), run_ts)
+    path = os.path.join(shared_dir(spark), "sentinela", "reading_snapshots")
+    write_snapshot(reading_snapshot(read_table(spark, root, "readings"), run_ts), path)
+    return spark.read.parquet(path).where(F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz")).drop("run")

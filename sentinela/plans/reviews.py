@@ -1,5 +1,5 @@
 """Online reviews: landing, the trusted review table, site-name audits and
-matching, the opinion timeline, and the word-cloud KPIs.
+matching, the opinion timeline, and the word-weight KPIs.
 """
 
 from __future__ import annotations

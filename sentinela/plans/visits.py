@@ -19,6 +19,7 @@ from sentinela import rules
 from sentinela.functions import calendar, classify
 from sentinela.operators.ordered import ordered_repair
 from sentinela.plans.readings import trusted_readings, wide_sensor_table
+from sentinela.sources.sinks import published
 from sentinela.sources.tables import read_table
 
 CLOCK_COLUMNS = ["chegou", "triagem_horario", "sala_de_espera", "consultorio_horario", "saida"]
@@ -200,7 +201,7 @@ DEFAULT_AS_OF = dt.date(2026, 5, 1)
 
 
 def trusted_visits_job(spark: SparkSession, root: str) -> DataFrame:
-    return trusted_visits(read_table(spark, root, "visits"))
+    return published(trusted_visits(read_table(spark, root, "visits")), "trusted_visits")
 
 
 def visit_imputation_audit_job(spark: SparkSession, root: str) -> DataFrame:

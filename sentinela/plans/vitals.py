@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sentinela import rules
 from sentinela.functions import classify, parse
+from sentinela.sources.sinks import published
 from sentinela.sources.tables import read_table
 
 
@@ -234,7 +235,7 @@ def _mart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def triage_mart_job(spark: SparkSession, root: str) -> DataFrame:
-    return _mart(spark, root)
+    return published(_mart(spark, root), "triage_mart")
 
 
 def patient_day_vitals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -264,11 +265,11 @@ def critical_patients_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def triage_serving_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    return triage_serving_rows(_mart(spark, root))
+    return published(triage_serving_rows(_mart(spark, root)), "triage_serving_rows")
 
 
 def patient_vitals_means_job(spark: SparkSession, root: str) -> DataFrame:
-    return patient_vitals_means(read_table(spark, root, "readings"))
+    return published(patient_vitals_means(read_table(spark, root, "readings")), "patient_vitals_means")
 
 
 def patient_temperature_by_month_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentinela.sources.sinks import published
 from sentinela.sources.tables import read_table
 
 DAILY_PAYLOAD_SCHEMA = (
@@ -76,16 +77,6 @@ def weather_daily(payloads: DataFrame) -> DataFrame:
     )
 
 
-def count_unusable_payloads(payloads: DataFrame) -> int:
-    """How many payloads were skipped as unreadable (an action)."""
-    return usable_payloads(payloads).where(~F.col("usable")).count()
-
-
-def write_weather_daily(daily: DataFrame, path: str) -> None:
-    """Write the consolidated daily table, sorted by date, replacing the old one."""
-    daily.orderBy("data").write.mode("overwrite").parquet(path)
-
-
 def weather_air(weather: DataFrame, air: DataFrame) -> DataFrame:
     """Hourly weather fully joined with air quality on the date text.
 
@@ -125,7 +116,9 @@ def weather_air(weather: DataFrame, air: DataFrame) -> DataFrame:
 
 
 def weather_daily_job(spark: SparkSession, root: str) -> DataFrame:
-    return weather_daily(read_table(spark, root, "weather_payloads"))
+    payloads = read_table(spark, root, "weather_payloads")
+    published(usable_payloads(payloads).where("NOT usable").select("fetch_id", "fetched_at"), "weather_payloads_skipped")
+    return published(weather_daily(payloads).orderBy("data"), "weather_daily").orderBy("data")
 
 
 def weather_air_job(spark: SparkSession, root: str) -> DataFrame:

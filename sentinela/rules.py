@@ -87,7 +87,7 @@ MONTH_ABBREVIATIONS = ["Jan", "Fev", "Mar", "Abr", "Mai", "Jun", "Jul", "Ago", "
 # Portuguese three-letter weekday names, Sunday first.
 WEEKDAY_ABBREVIATIONS = ["Dom", "Seg", "Ter", "Qua", "Qui", "Sex", "Sáb"]
 
-# Word-cloud colours by sentiment, and the colour of any other sentiment.
+# Colours of drawn words by sentiment, and the colour of any other sentiment.
 SENTIMENT_COLOURS = {"positivo": "#28a745", "negativo": "#dc3545", "neutro": "#ffc107"}
 SENTIMENT_OTHER_COLOUR = "#6c757d"
 
