@@ -29,6 +29,7 @@ SAMPLE_PER_LANGUAGE = 3000
 GRAMS_PER_LANGUAGE = 4000
 SLOT_BITS = 17
 PROBES = 3
+DRAWS = 1 << 40
 
 _LETTERS = np.arange(256, dtype=np.uint8)
 _LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -88,15 +89,19 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_filter(
     labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, grams: int = GRAMS_PER_LANGUAGE
 ) -> LanguageFilter:
-    """Learn from up to ``per_language`` texts of each language, those with the smallest hash.
+    """Learn from up to ``per_language`` texts of each language, drawn by hash.
 
     Rows without text or lang are left out.  The ``grams`` most frequent
     n-grams of each language go into the filter.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    order = Window.partitionBy("lang").orderBy("draw")
-    sample = hashed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    # about twice the texts wanted are drawn before any are ranked, so a common language fills no task
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))  # as small as the filter: a row per language
+    draw = F.pmod(F.xxhash64("text"), F.lit(DRAWS))
+    drawn = labelled.withColumn("draw", draw).join(F.broadcast(sizes), "lang")
+    drawn = drawn.where(F.col("draw") / DRAWS * F.col("n") < 2 * per_language)
+    order = Window.partitionBy("lang").orderBy("draw", "text")
+    sample = drawn.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
     counts = (
         sample.select("text", "lang")
         .mapInArrow(_count_grams, "lang string, gram long, n long")
