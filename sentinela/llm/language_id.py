@@ -30,6 +30,7 @@ GRAMS_PER_LANGUAGE = 4000
 SLOT_BITS = 17
 PROBES = 3
 DRAWS = 1 << 40
+BLOCK = 1 << 20
 
 _LETTERS = np.arange(256, dtype=np.uint8)
 _LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -54,9 +55,10 @@ class LanguageFilter:
         return cls(languages, slots, np.array(used) ** PROBES)
 
 
-def _probes(grams: np.ndarray) -> list[np.ndarray]:
+def _probes(grams: np.ndarray) -> Iterator[np.ndarray]:
     spread = mix(grams.astype(np.uint64))
-    return [(spread >> np.uint64(k * SLOT_BITS) & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64) for k in range(PROBES)]
+    for k in range(PROBES):
+        yield (spread >> np.uint64(k * SLOT_BITS) & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
 
 
 def _prepared(texts: pa.Array) -> pa.Array:
@@ -114,35 +116,52 @@ def learn_filter(
     return LanguageFilter.build([r["lang"] for r in found], [np.array(r["grams"], np.int64) for r in found])
 
 
-def _predict(model: LanguageFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _languages(model: LanguageFilter, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text."""
     import regex
 
     letter = regex.compile(r"\p{L}")
-    for batch in batches:
-        shares = []
-        for _, data, offsets in blocks(_prepared(batch["text"])):
-            probes = _probes(_grams(data))
-            masks = model.slots[probes[0]]
-            for at in probes[1:]:
+    count = len(model.languages)
+    share = [np.zeros((0, count))]
+    for _, data, offsets in blocks(_prepared(texts), BLOCK):
+        hits = np.zeros((len(offsets) - 1, count))
+        for start in range(0, len(data) - GRAM + 1, BLOCK):  # a very long text is a block of many pieces
+            piece = _grams(data[start : start + BLOCK + GRAM - 1])
+            masks = np.full((len(piece), model.slots.shape[1]), ~np.uint64(0))
+            for at in _probes(piece):
                 masks &= model.slots[at]
             for k in range(1, GRAM):  # n-grams that reach into the next text
-                masks[offsets[1:-1] - k] = 0
-            size = np.diff(offsets) - GRAM + 1
-            hits = [
-                np.add.reduceat((masks[:, i // 64] >> np.uint64(i % 64) & np.uint64(1)).astype(np.int64), offsets[:-1])
-                for i in range(len(model.languages))
-            ]
-            share = np.stack(hits, 1) / size[:, None] if hits else np.zeros((len(size), 0))
-            shares.append(np.clip((share - model.false_rate) / (1 - model.false_rate), 0, 1))
-        share = np.concatenate(shares) if shares else np.zeros((0, len(model.languages)))
-        known = np.array([bool(t and letter.search(t)) for t in batch["text"].to_pylist()], bool) & bool(model.languages)
-        best = share.argmax(1) if model.languages else np.zeros(len(batch), int)
-        top = share.max(1) if model.languages else np.zeros(len(batch))
-        score = np.where(known, top / np.maximum(share.sum(1), 1e-12), 0.0)
-        names = [model.languages[b] if k else "und" for b, k in zip(best, known, strict=True)]
-        added = [pa.array(names, pa.string()), pa.array(score, pa.float64())]
-        kept = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "text"]
-        yield pa.RecordBatch.from_arrays(kept + added, [*(n for n in batch.schema.names if n != "text"), "lang_pred", "score"])
+                across = offsets[1:-1] - k - start
+                masks[across[(across >= 0) & (across < len(piece))]] = 0
+            first = max(0, int(np.searchsorted(offsets, start, "right")) - 1)
+            last = int(np.searchsorted(offsets, start + len(piece), "left"))
+            begin = np.maximum(offsets[first:last] - start, 0)
+            for i in range(count):
+                has = (masks[:, i // 64] >> np.uint64(i % 64) & np.uint64(1)).astype(np.int32)
+                hits[first : first + len(begin), i] += np.add.reduceat(has, begin)[: len(hits) - first]
+        part = hits / (np.diff(offsets) - GRAM + 1)[:, None]
+        share.append(np.clip((part - model.false_rate) / (1 - model.false_rate), 0, 1))
+    share = np.concatenate(share)
+    known = np.array([letter.search(t.as_py() or "") is not None for t in texts], bool) & bool(count)
+    if not count or not len(texts):
+        return np.full(len(texts), "und", object), np.zeros(len(texts))
+    names = np.where(known, np.array(model.languages, object)[share.argmax(1)], "und")
+    return names, np.where(known, share.max(1) / np.maximum(share.sum(1), 1e-12), 0.0)
+
+
+def _predict(model: LanguageFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the text, by its language and score."""
+    for batch in batches:
+        names, score = _languages(model, batch.column(batch.num_columns - 1))
+        columns = [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(score, pa.float64())]
+        yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "lang_pred", "score"])
+
+
+def _identifiable(model: LanguageFilter, least_score: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose text has a language."""
+    for batch in batches:
+        names, score = _languages(model, batch["row"].field("text"))
+        yield batch.filter(pa.array((names != "und") & (score >= least_score), pa.bool_()))
 
 
 def predict_language(docs: DataFrame, model: LanguageFilter, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -174,6 +193,5 @@ def identifiable_documents(docs: DataFrame, least_score: float = 0.0) -> DataFra
 
     Those that are ``und`` or score below ``least_score`` go.
     """
-    rows = docs.select("text", F.struct("*").alias("row"))
-    found = predict_language(rows, learn_filter(docs), ("row",))
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= least_score)).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(partial(_identifiable, learn_filter(docs), least_score), rows.schema).select("row.*")
