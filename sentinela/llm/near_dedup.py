@@ -144,11 +144,11 @@ class _Search:
         return self.kept(f"{name}-links", both.select("a", "b", "shingles", "other").mapInArrow(partial(_linked, self.percent), "a long, b long"))
 
     def run(self) -> DataFrame:
-        """Documents with n_shingles, node and component (null without links)."""
+        """Documents with n_shingles, node and component_id (both null without words)."""
         sketches = self.kept("sketches", self.docs.mapInArrow(partial(_sketch, self.words), "doc_id long, n_shingles long, node long, bands array<long>"))
         first = F.min(F.struct("doc_id", "bands")).alias("m")
-        classes = sketches.where("node IS NOT NULL").groupBy("node").agg(first)
-        self.classes = self.kept("classes", classes.select("node", F.col("m.doc_id").alias("first_id"), "m.bands"))
+        classes = sketches.where("node IS NOT NULL").groupBy("node").agg(first, F.min("doc_id").alias("least_id"))
+        self.classes = self.kept("classes", classes.select("node", F.col("m.doc_id").alias("first_id"), "least_id", "m.bands"))
         buckets = self.kept("buckets", self.buckets(self.classes))
 
         centre = F.min(F.struct((-F.col("own")).alias("own"), "node"))["node"]
@@ -167,7 +167,12 @@ class _Search:
         apart = cells.join(leaders, ["key", "cell"]).where("component <> m.component")
         more = self.links("cell", apart.select(F.greatest("node", "m.node").alias("a"), F.least("node", "m.node").alias("b")))
         final = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), f"{self.folder}/second")
-        return sketches.drop("bands").join(self.kept("components", final), "node", "left")
+        grouped = self.classes.select("node", "least_id").join(final, "node", "left")
+        grouped = self.kept("grouped", grouped.withColumn("group", F.coalesce("component", "node")))
+        # written before they are joined, so that the joins can split a group that holds much of the corpus
+        least = self.kept("least", grouped.groupBy("group").agg(F.min("least_id").alias("component_id")))
+        named = self.kept("named", grouped.join(least, "group").select("node", "component_id"))
+        return sketches.drop("bands").join(named, "node", "left")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -181,11 +186,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs are read.
     """
     found = _Search(docs, words, percent).run()
-    group = F.coalesce("component", "node")
-    least = found.where("node IS NOT NULL").groupBy(group.alias("group")).agg(F.min("doc_id").alias("least"))
-    named = found.withColumn("group", group).join(least, "group", "left")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("least"))
-    named = named.withColumn("component_id", component)
+    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    named = found.withColumn("component_id", component)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return named.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
