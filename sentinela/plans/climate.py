@@ -116,26 +116,25 @@ def occupancy_temperature_profile(readings: DataFrame) -> DataFrame:
     """Exactly 24 hourly rows per site and day of mean occupancy and temperature.
 
     Values are read spreadsheet-style (first comma to a dot, leading number);
-    text without a number counts as 0.  One aggregation with 48 conditional
-    means per (site, day) replaces a join to an hour calendar.
+    text without a number counts as 0.  Readings are averaged by hour first, so
+    only the (at most 24) means of a day are gathered to fill its empty hours.
     """
     occ = _sensor() == rules.HEAD_COUNT
     value = F.coalesce(parse.sheet_number("valor"), F.lit(0.0))
-    rows = _timed(readings, value, occ | _is_room_temperature()).withColumn("h", F.hour("t"))
-    means = []
-    for h in range(24):
-        at = F.col("h") == h
-        means.append(
-            F.struct(
-                F.lit(h).alias("hora"),
-                F.coalesce(F.avg(F.when(at & occ, F.col("v"))), F.lit(0.0)).alias("ocupacao_media"),
-                F.coalesce(F.avg(F.when(at & _is_room_temperature(), F.col("v"))), F.lit(0.0)).alias(
-                    "temperatura_media"
-                ),
-            )
-        )
-    per_day = rows.groupBy("fk_upa", F.to_date("t").alias("data")).agg(F.array(*means).alias("horas"))
-    return per_day.select("fk_upa", "data", F.inline("horas"))
+    rows = _timed(readings, value, occ | _is_room_temperature())
+    hourly = rows.groupBy("fk_upa", F.to_date("t").alias("data"), F.hour("t").alias("hora")).agg(
+        F.avg(F.when(occ, F.col("v"))).alias("ocupacao"),
+        F.avg(F.when(_is_room_temperature(), F.col("v"))).alias("temperatura"),
+    )
+    entry = F.struct("hora", F.struct("ocupacao", "temperatura"))
+    per_day = hourly.groupBy("fk_upa", "data").agg(F.map_from_entries(F.collect_list(entry)).alias("horas"))
+    grid = per_day.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hora"))
+    means = F.try_element_at("horas", F.col("hora"))
+    return grid.select(
+        "fk_upa", "data", "hora",
+        F.coalesce(means["ocupacao"], F.lit(0.0)).alias("ocupacao_media"),
+        F.coalesce(means["temperatura"], F.lit(0.0)).alias("temperatura_media"),
+    )
 
 
 def room_hourly_means(readings: DataFrame) -> DataFrame:
@@ -267,12 +266,10 @@ def monthly_temperature_series(monthly: DataFrame) -> DataFrame:
 def occupancy_variation(monthly: DataFrame) -> DataFrame:
     """Percentage difference of each month's head count from the mean of months.
 
-    The overall figure is a one-row aggregate over the monthly table (one row
-    per month), joined back as a broadcast row.
+    The window has no partition, as the monthly table has one row per month.
     """
     p = F.col("pessoas").cast("decimal(20,2)")
-    overall = monthly.agg(F.avg(F.col("pessoas").cast("decimal(20,2)")).alias("_geral"))
-    out = monthly.crossJoin(F.broadcast(overall))
+    out = monthly.withColumn("_geral", F.avg(p).over(Window.partitionBy()))
     ratio = F.try_divide((p - F.col("_geral")) * 100, F.col("_geral"))
     return out.select(
         "ano", "mes", "pessoas",
@@ -294,9 +291,12 @@ def _filled_series(rows: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _replace_outliers(filled: DataFrame, by: list[str], bad: F.Column, accuracy: int) -> DataFrame:
-    """Replace ``bad`` filled values by the approximate median of each series."""
+    """Replace ``bad`` filled values by the approximate median of each series.
+
+    ``by`` names the kind of series at most, so there are as few medians as kinds.
+    """
     med = filled.groupBy(*by).agg(F.percentile_approx("filled", 0.5, accuracy).alias("_m"))
-    out = filled.join(med, by, "left") if by else filled.crossJoin(F.broadcast(med))
+    out = filled.join(F.broadcast(med), by, "left") if by else filled.crossJoin(F.broadcast(med))
     return out.withColumn("filled", F.when(F.col("filled").isNotNull() & bad, F.col("_m")).otherwise(F.col("filled")))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sentinela import rules
 from sentinela.functions import calendar, classify
+from sentinela.operators.joins import spread_key
 from sentinela.operators.ordered import ordered_repair
 from sentinela.plans.readings import trusted_readings, wide_sensor_table
 from sentinela.sources.sinks import published
@@ -141,7 +142,8 @@ def sensor_visit_alignment(wide: DataFrame, visits: DataFrame) -> DataFrame:
     """Full outer join of wide sensor rows and trusted visits on the timestamp.
 
     A visit is credited to every site reporting in its second; unmatched rows
-    of either side stay with the other side null.
+    of either side stay with the other side null.  Visits without a time match
+    nothing and are spread over the join's tasks.
     """
     left = wide.where(F.col("data_hora").isNotNull()).select(
         F.col("data_hora").alias("l_ts"), F.col("fk_upa").alias("l_upa"),
@@ -151,7 +153,9 @@ def sensor_visit_alignment(wide: DataFrame, visits: DataFrame) -> DataFrame:
         F.col("data_hora").try_cast("timestamp_ntz").alias("r_ts"), F.col("fk_upa").alias("r_upa"),
         "id_atendimento", "fk_paciente", "temperatura_paciente", "oximetria_paciente",
     )
-    joined = left.join(right, left["l_ts"] == right["r_ts"], "full")
+    left = left.withColumn("l_spread", spread_key(F.col("l_ts")))
+    right = right.withColumn("r_spread", spread_key(F.col("r_ts"), "id_atendimento", "fk_paciente", "r_upa"))
+    joined = left.join(right, (left["l_ts"] == right["r_ts"]) & (left["l_spread"] == right["r_spread"]), "full")
     return joined.select(
         F.coalesce("l_ts", "r_ts").alias("data_hora"),
         F.coalesce("l_upa", "r_upa").cast("int").alias("fk_upa"),
@@ -174,8 +178,11 @@ def unified_records(
         F.col("id_paciente").alias("__pid"), F.col("nome").alias("nome_paciente"),
         "cpf", "data_nascimento", "carteira_sus",
     )
-    out = aligned.join(s, aligned["fk_upa"] == s["__sid"], "left").join(
-        p, aligned["fk_paciente"] == p["__pid"], "left"
+    p = p.withColumn("__pspread", spread_key(F.col("__pid").cast("bigint")))
+    # most sensor rows have no patient
+    rows = aligned.withColumn("__spread", spread_key(F.col("fk_paciente").cast("bigint"), "data_hora", "fk_upa"))
+    out = rows.join(s, rows["fk_upa"] == s["__sid"], "left").join(
+        p, (rows["fk_paciente"] == p["__pid"]) & (rows["__spread"] == p["__pspread"]), "left"
     )
     t, o = F.col("temperatura_paciente"), F.col("oximetria_paciente")
     both = t.isNotNull() & o.isNotNull()
