@@ -6,10 +6,12 @@ never seen the byte, the model pays for an escape and asks the next shorter
 one, in which all bytes of the longer one are excluded.  A text's score is the
 log10 probability of its bytes and of its end.
 
-The trie keeps nodes with at least 1/2^20 of the training bytes, so each order
-has at most 2^20 nodes whatever the size of the corpus.  A word model over all
+No context is left out.  Byte strings with 1/2^22 of the training bytes or more,
+at most 2^22 whatever the size of the corpus, are looked up in memory.  Each
+other string of the texts is predicted once, beside all counted strings with the
+same two bytes before the last, and joined to the texts.  A word model over all
 training words gives a plain score to compare with: words with 1/2^20 of all
-tokens or more are looked up in the same bounded way, the rest by a join.
+tokens or more are looked up in memory, the rest by a join.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from sentinela.sources.tables import read_table, scratch_path
 
 ORDER = 4
 SHARE = 1 << 20
+GRAM_SHARE = 1 << 22
+PIECE = 1 << 19
 END = 1  # hash of the token that ends a text
 SLOTS = 21
 
@@ -78,7 +82,44 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([flags, pa.array(keys[piece]), pa.array(counts[piece])], ["is_word", "key", "n"])
 
 
-class Trie:
+class _Remembering:
+    """Looks up what ``predict`` gives for byte strings."""
+
+    seen: tuple[np.ndarray, np.ndarray] | None = None
+
+    def lookup(self, grams: np.ndarray) -> np.ndarray:
+        """``predict``, remembering results in a table of bounded size."""
+        if self.seen is None:
+            self.seen = np.full(1 << SLOTS, -1, np.int64), np.zeros(1 << SLOTS)
+        keys, values = self.seen
+        slot = (mix(grams.view(np.uint64)) >> np.uint64(64 - SLOTS)).astype(np.int64)
+        result = values[slot]
+        missing = np.flatnonzero(keys[slot] != grams)
+        if len(missing):
+            new, back = np.unique(grams[missing], return_inverse=True)
+            found = self.predict(new)
+            result[missing] = found[back]
+            at = (mix(new.view(np.uint64)) >> np.uint64(64 - SLOTS)).astype(np.int64)
+            # of strings that share a slot the last one stays, in both tables
+            at, last = np.unique(at[::-1], return_index=True)
+            keys[at], values[at] = new[::-1][last], found[::-1][last]
+        return result
+
+
+class Frequent(_Remembering):
+    """Byte strings with their known log10 probabilities; the others have none (NaN)."""
+
+    def __init__(self, keys: np.ndarray, logs: np.ndarray):
+        self.keys, self.logs = keys, logs
+
+    def predict(self, grams: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(grams), np.nan)
+        at = np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)
+        return np.where(self.keys[at] == grams, self.logs[at], np.nan)
+
+
+class Trie(_Remembering):
     """Byte contexts with what they predict, as sorted arrays for each order."""
 
     def __init__(self, nodes: list[tuple[np.ndarray, np.ndarray]]):
@@ -100,7 +141,6 @@ class Trie:
                 left = below[1][place] - np.add.reduceat(excluded, first)
                 left_kinds = below[2][place] - kinds
             self.contexts.append((keys[first] >> 8, total, kinds, left, left_kinds))
-        self.seen: tuple[np.ndarray, np.ndarray] | None = None
 
     def predict(self, grams: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each string after the others."""
@@ -131,34 +171,52 @@ class Trie:
         result[open_] -= np.log10(max(never, 1))
         return result
 
-    def lookup(self, grams: np.ndarray) -> np.ndarray:
-        """``predict``, remembering results in a table of bounded size."""
-        if self.seen is None:
-            self.seen = np.full(1 << SLOTS, -1, np.int64), np.zeros(1 << SLOTS)
-        keys, values = self.seen
-        slot = (mix(grams.view(np.uint64)) >> np.uint64(64 - SLOTS)).astype(np.int64)
-        result = values[slot]
-        missing = np.flatnonzero(keys[slot] != grams)
-        if len(missing):
-            new, back = np.unique(grams[missing], return_inverse=True)
-            found = self.predict(new)
-            result[missing] = found[back]
-            at = (mix(new.view(np.uint64)) >> np.uint64(64 - SLOTS)).astype(np.int64)
-            # of strings that share a slot the last one stays, in both tables
-            at, last = np.unique(at[::-1], return_index=True)
-            keys[at], values[at] = new[::-1][last], found[::-1][last]
-        return result
+def _nodes(keys: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the last ``order + 1`` bytes of counted strings."""
+    return _sum_by_key([(keys & ((1 << 8 * (order + 1)) - 1), counts)]) if len(keys) else (keys, counts)
+
+
+def _predict_rare(short, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """log10 probabilities of the strings without a count, from the counted ones beside them.
+
+    Rows come in order of the two bytes before the last one.  All that orders 2
+    and up need has these bytes in common; the nodes of orders 0 and 1 are shared.
+    """
+
+    def answer(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        known, asked = counts > 0, np.unique(keys[counts == 0])
+        trie = Trie([*short.value, *(_nodes(keys[known], counts[known], k) for k in range(2, ORDER + 1))])
+        return pa.RecordBatch.from_arrays([pa.array(asked), pa.array(trie.predict(asked))], ["key", "log"])
+
+    parts, size = [], 0
+    for batch in batches:
+        parts.append((batch["key"].to_numpy(), batch["n"].to_numpy()))
+        size += batch.num_rows
+        if size >= PIECE:
+            keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+            pair = keys >> 8 & 0xFFFF
+            # strings with the last pair may go on in the next batch
+            whole = int(np.argmax(pair == pair[-1]))
+            if whole:
+                yield answer(keys[:whole], counts[:whole])
+            parts, size = [(keys[whole:], counts[whole:])], 0
+    if parts:
+        yield answer(*(np.concatenate(x) for x in zip(*parts, strict=True)))
 
 
 def _score(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: its score, the part of frequent words in the word model, and the other words."""
-    trie, (frequent, counts) = shared.value
+    """Per text: the parts of frequent byte strings and words in its scores, and the other strings and words."""
+    strings, (frequent, counts) = shared.value
     logs = np.log10(counts + 1.0)
     row = TaskContext.get().partitionId() << 40
     for batch in batches:
         for first, data, offsets in blocks(batch["text"]):
             grams, begin = _grams(data, offsets)
-            score = np.add.reduceat(trie.lookup(grams), begin)
+            parts = strings.lookup(grams)
+            open_ = np.isnan(parts)
+            score = np.add.reduceat(np.where(open_, 0.0, parts), begin)
+            ends = np.r_[0, np.cumsum(np.add.reduceat(open_.astype(np.int64), begin))].astype(np.int32)
+            rare_grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[open_]))
             words, at = word_hashes(data, offsets)
             n = len(offsets) - 1
             # one end for each text follows its words
@@ -178,9 +236,11 @@ def _score(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 pa.array(base),
                 pa.array(score),
                 rare,
+                rare_grams,
             ]
             row += n
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "n_frequent", "frequent_logs", "score", "rare"])
+            names = ["row", "doc_id", "n_tokens", "n_frequent", "frequent_logs", "score", "rare", "rare_grams"]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
 
 def _pairs(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -189,6 +249,15 @@ def _pairs(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["key"].to_numpy(), table["n"].to_numpy()
 
 
+def _frequent_strings(grams: DataFrame, size: int) -> Frequent:
+    """The frequent byte strings, each predicted by its whole context."""
+    keys, counts = _pairs(grams.where(F.col("n") * GRAM_SHARE >= size).orderBy("key"))
+    # a context is at least as frequent as the strings that begin with it
+    contexts = grams.groupBy(F.shiftright("key", 8).alias("key")).agg((F.sum("n") + F.count("n")).alias("n"), F.sum("n").alias("total"))
+    places, every = _pairs(contexts.where(F.col("total") * GRAM_SHARE >= size).orderBy("key"))
+    return Frequent(keys, np.log10(counts / every[np.searchsorted(places, keys >> 8)]) if len(keys) else np.zeros(0))
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every text of docs with models learned from every text of ``training``.
 
@@ -207,27 +276,33 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     words = counts.where("is_word").select("key", "n")
     grams = counts.where("NOT is_word")
-    orders = F.array(*(F.struct(F.lit(k).alias("order"), F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key")) for k in range(ORDER + 1)))
-    nodes = grams.select("n", F.explode(orders).alias("o")).groupBy("o.order", "o.key").agg(F.sum("n").alias("n"))
-    nodes = nodes.where(F.col("n") * SHARE >= size).toArrow().to_pandas()
-    trie = Trie([(own["key"].to_numpy(), own["n"].to_numpy()) for own in (nodes[nodes["order"] == k] for k in range(ORDER + 1))])
     frequent = _pairs(words.where(F.col("n") * SHARE >= tokens).orderBy("key"))
-    shared = spark.sparkContext.broadcast((trie, frequent))
+    shared = spark.sparkContext.broadcast((_frequent_strings(grams, size), frequent))
 
-    schema = "row long, doc_id long, n_tokens long, n_frequent long, frequent_logs double, score double, rare array<long>"
+    schema = "row long, doc_id long, n_tokens long, n_frequent long, frequent_logs double, score double, rare array<long>, rare_grams array<long>"
     docs.select("doc_id", "text").mapInArrow(partial(_score, shared), schema).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") * SHARE < tokens), "key")
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+
+    # at most 256 and 65536 nodes
+    ends = [grams.groupBy(F.col("key").bitwiseAND(mask).alias("key")).agg(F.sum("n").alias("n")) for mask in (0xFF, 0xFFFF)]
+    short = spark.sparkContext.broadcast([_pairs(own) for own in ends])
+    asked = scored.select("row", F.explode("rare_grams").alias("key"))
+    pair = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    beside = grams.select("key", "n").unionByName(asked.select("key").distinct().withColumn("n", F.lit(0).cast("long")))
+    beside = beside.repartition(pair).sortWithinPartitions(pair)
+    beside.mapInArrow(partial(_predict_rare, short), "key long, log double").write.parquet(f"{folder}/predicted")
+    predicted = asked.join(spark.read.parquet(f"{folder}/predicted"), "key").groupBy("row").agg(F.sum("log").alias("rare_score"))
     every = float(np.log10(tokens + kinds + 1))
     logs = F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(predicted, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * every).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
 
 

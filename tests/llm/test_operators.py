@@ -115,6 +115,17 @@ def test_text_scores(docs, texts, nothing):
     assert ppm.score_texts(docs, nothing).where("score >= 0").count() == 0
 
 
+def test_text_scores_count_every_context(docs, texts, monkeypatch):
+    monkeypatch.setattr(ppm, "GRAM_SHARE", 300)
+    monkeypatch.setattr(ppm, "SHARE", 300)
+    data = [np.frombuffer((t or "").encode(), np.uint8) for t in texts]
+    grams = [ppm._grams(d, np.array([0, len(d)]))[0] for d in data]
+    learned = np.concatenate([g for i, g in enumerate(grams) if i % 4 != 1])
+    whole = ppm.Trie([np.unique(learned & ((1 << 8 * (k + 1)) - 1), return_counts=True) for k in range(ppm.ORDER + 1)])
+    for r in ppm.score_texts(docs, docs.where("doc_id % 4 <> 1")).collect():
+        assert r["score"] == pytest.approx(whole.predict(grams[r["doc_id"]]).sum())
+
+
 def test_trie_probabilities_sum_to_one():
     text = np.frombuffer(b"abracadabra, the theatre of the abbot " * 4, np.uint8)
     grams, _ = ppm._grams(text, np.array([0, len(text)]))
