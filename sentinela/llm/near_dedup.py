@@ -9,7 +9,9 @@ collection, is the key of a table: 400 tables from 160 minhashes instead of 3200
 3. Members of a bucket are compared with its best-connected member on their
    full sets, then, if still apart, with random members of small cells of the
    bucket.  No bucket ever emits all its pairs.
-4. Links make components; the smallest doc_id of each stays.
+4. Members of buckets that still hold several components are joined on their
+   rarest shingles.  Similar sets must share one of them, so no link is lost.
+5. Links make components; the smallest doc_id of each stays.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from sentinela.sources.tables import read_table, scratch_path
 ROWS = 4
 HALVES = 20
 CELL = 4
+SLOT_BITS = 20
 
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 32, (2 * HALVES * ROWS, 1), np.uint32) | np.uint32(1)
@@ -106,6 +109,47 @@ def _linked(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of the task's sets fall in each of a fixed number of slots."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        for x in batch["shingles"]:
+            np.add.at(counts, _slots(np.frombuffer(x.as_buffer(), np.uint64)), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def _rarest(shared, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, one of which every similar set has too.
+
+    ``rest`` counts the shingles from this one on.  All sets are put in one
+    order; rare slots first keeps common shingles out, but any order is right.
+    """
+    counts = shared.value
+    for batch in batches:
+        for node, component, x in zip(batch["node"].to_pylist(), batch["component"].to_pylist(), batch["shingles"], strict=True):
+            x = np.frombuffer(x.as_buffer(), np.uint64)
+            size = len(x)
+            # a similar set shares at least percent of this one
+            first = x[np.lexsort((x, counts[_slots(x)]))][: size - -(-percent * size // 100) + 1]
+            n = len(first)
+            columns = [first.view(np.int64), np.full(n, node), np.full(n, component), np.full(n, size), size - np.arange(n)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "component", "size", "rest"])
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Keys of buckets that hold more than one component."""
+    return members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
+
+
+def _as_links(found: DataFrame) -> DataFrame:
+    return found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 class _Search:
     """Tables that the steps of one search share."""
 
@@ -130,19 +174,50 @@ class _Search:
         pairs = by_class.withColumn("own", F.size("first") + F.size("second")).select("node", "own", "second", F.explode("first").alias("x"))
         return pairs.select("node", "own", "x", F.explode("second").alias("y")).select(F.xxhash64("x", "y").alias("key"), "node", "own")
 
-    def links(self, name: str, pairs: DataFrame) -> DataFrame:
-        """Of the pairs (a, b), those that are similar on their full sets."""
-        pairs = self.kept(f"{name}-pairs", pairs.distinct())
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    def sets(self, name: str, nodes: DataFrame) -> DataFrame:
+        """(node, shingles): the full sets of the given nodes."""
         wanted = self.classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("id")).distinct()
         texts = self.docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
         sets = texts.mapInArrow(partial(_full_sets, self.words), "node long, shingles binary")
-        sets = self.kept(f"{name}-sets", sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+        return self.kept(f"{name}-sets", sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+
+    def links(self, name: str, pairs: DataFrame) -> DataFrame:
+        """Of the pairs (a, b), those that are similar on their full sets."""
+        pairs = self.kept(f"{name}-pairs", pairs.distinct())
+        sets = self.sets(name, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
         both = pairs.join(sets.withColumnRenamed("node", "a"), "a").join(
             sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b"
         )
         return self.kept(f"{name}-links", both.select("a", "b", "shingles", "other").mapInArrow(partial(_linked, self.percent), "a long, b long"))
 
+    def sharing_rare(self, members: DataFrame) -> DataFrame:
+        """Pairs (a, b) of members (node, component) in different components that may be similar.
+
+        Every similar pair is among them.  ``a`` is the smaller set, of which
+        fewer shingles need a look.
+        """
+        sets = self.sets("rare", members.select("node")).join(members, "node")
+        slots = sets.select("shingles").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+        shared = self.spark.sparkContext.broadcast(counts)
+        schema = "shingle long, node long, component long, size long, rest long"
+        rare = sets.select("node", "component", "shingles").mapInArrow(partial(_rarest, shared, self.percent), schema)
+        rare = self.kept("rare", rare)
+
+        # a shingle's largest component is never paired with itself
+        held = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+        main = held.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("kinds"))
+        rare = rare.join(main.where("kinds > 1").drop("kinds"), "shingle").withColumn("outside", F.col("component") != F.col("main"))
+        part, whole = self.percent, 100 + self.percent
+        small = rare.where(F.col("rest") * whole >= 2 * part * F.col("size"))
+        meets = F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+        small = small.select("shingle", F.explode(meets).alias("outside"), *(F.col(c).alias(f"a_{c}") for c in ("node", "component", "size", "rest")))
+        enough = F.least("rest", "a_rest") * whole >= part * (F.col("size") + F.col("a_size"))
+        ordered = F.struct("a_size", "a_node") < F.struct(F.col("size").alias("a_size"), F.col("node").alias("a_node"))
+        both = small.join(rare, ["shingle", "outside"]).where(enough & ordered & (F.col("component") != F.col("a_component")))
+        return both.select(F.col("a_node").alias("a"), F.col("node").alias("b"))
+
     def run(self) -> DataFrame:
         """Documents with n_shingles, node and component_id (both null without words)."""
         sketches = self.kept("sketches", self.docs.mapInArrow(partial(_sketch, self.words), "doc_id long, n_shingles long, node long, bands array<long>"))
@@ -159,14 +234,21 @@ class _Search:
         found = self.kept("found", components(links, f"{self.folder}/first"))
 
         # who is still apart from others in a bucket meets a random one of a few of them
-        joined = buckets.join(centres.select("key", "n"), "key").join(found, "node", "left")
-        joined = joined.withColumn("component", F.coalesce("component", "node"))
+        joined = buckets.join(centres.where("n > 2").select("key", "n"), "key").join(found, "node", "left")
+        joined = self.kept("joined", joined.select("key", "n", "node", F.coalesce("component", "node").alias("component")))
+        joined = joined.join(_mixed(joined), "key", "left_semi")
         draw = F.xxhash64("node", "key")
         cells = joined.select("key", F.pmod(draw, F.ceil(F.col("n") / CELL)).alias("cell"), draw.alias("draw"), "node", "component")
         leaders = cells.groupBy("key", "cell").agg(F.min(F.struct("draw", "node", "component")).alias("m"))
         apart = cells.join(leaders, ["key", "cell"]).where("component <> m.component")
         more = self.links("cell", apart.select(F.greatest("node", "m.node").alias("a"), F.least("node", "m.node").alias("b")))
-        final = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), f"{self.folder}/second")
+        found = self.kept("found-again", components(_as_links(found).unionByName(more), f"{self.folder}/second"))
+
+        # who is apart even then is searched for by rare shingles
+        members = joined.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        members = self.kept("members", members.join(_mixed(members), "key", "left_semi").select("node", "component").distinct())
+        last = self.links("rare-pairs", self.sharing_rare(members))
+        final = components(_as_links(found).unionByName(last), f"{self.folder}/third")
         grouped = self.classes.select("node", "least_id").join(final, "node", "left")
         grouped = self.kept("grouped", grouped.withColumn("group", F.coalesce("component", "node")))
         # written before they are joined, so that the joins can split a group that holds much of the corpus

@@ -68,6 +68,14 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert [found[i]["kept"] for i in range(len(sets))] == [g == i for i, g in enumerate(group)]
 
 
+def test_near_duplicates_in_a_group_around_the_threshold(spark):
+    # made-up texts of 100 words: partners share 90 of them (similarity 0.82), all others 88 (0.79)
+    common = " ".join(f"c{i}" for i in range(88))
+    made = [f"{common} p{i // 2} q{i // 2} " + " ".join(f"o{i}x{k}" for k in range(10)) for i in range(1600)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows(made), DOCS), words=1).collect()
+    assert [r["doc_id"] for r in found if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_one_of_each_keeps_columns_and_rows_without_copies(docs, nothing):
     twice = docs.union(docs.where("doc_id = 3")).withColumn("kept", F.lit("own"))
     left = near_dedup.one_of_each(twice)
