@@ -239,16 +239,36 @@ def test_contamination_with_other_values(spark, nothing):
     question = "He says that Anna Smith has 12 apples and gives 5 apples to the small boy who waits in the yard."
     bench = spark.createDataFrame([(1, question), (2, None), (3, "Too short to count")], "item_id long, text string")
     restated = "Here: " + question.replace("Anna Smith", "Maria Jones").replace("12", "30")
-    mixed_up = question.replace("12 apples", "7 apples").replace("gives 5", "gives 7")
-    table = spark.createDataFrame(rows([question, restated, mixed_up, question[:40], *ODD]), DOCS)
+    # two values may become one, but not one value two
+    merged = question.replace("12 apples", "7 apples").replace("gives 5", "gives 7")
+    table = spark.createDataFrame(rows([question, restated, merged, question[:40], *ODD]), DOCS)
     found = {r["doc_id"]: r for r in decontamination.find_contamination(table, bench).collect()}
-    assert set(found) == {0, 1} and found[0]["n_replaced"] == 0 and found[1]["n_replaced"] == 3
+    assert set(found) == {0, 1, 2} and [found[i]["n_replaced"] for i in range(3)] == [0, 3, 2]
     left = decontamination.clean_documents(table.withColumn("found_id", F.lit(1)), bench)
-    assert left.count() == table.count() - 2 and left.columns[-1] == "found_id"
+    assert left.count() == table.count() - 3 and left.columns[-1] == "found_id"
     assert decontamination.clean_documents(nothing, bench).count() == 0
     assert decontamination.clean_documents(table, bench.where("false")).count() == table.count()
 
 
+def test_contamination_wherever_the_question_stands(spark):
+    # invented questions
+    boiling = "What is the boiling point of water at sea level?"
+    numbers = "What is 48 divided by 6 plus 7?"
+    apples = "Tom has 5 red apples. Anna has 5 green apples. How many are there?"
+    passage = "the old mill by the river 3 turned slowly while two grey horses drank and the miller slept"
+    bench = spark.createDataFrame([(1, boiling), (2, numbers), (3, apples), (4, passage + " until 3")], "item_id long, text string")
+    made = {
+        "Question: " + boiling: {1},
+        **{"so " * n + numbers: {2} for n in range(5)},
+        apples.replace("Tom", "Peter").replace("Anna", "Maria").replace("5", "8"): {3},
+        apples.replace("5 red", "8 red").replace("5 green", "9 green"): set(),
+        passage + " until 9": {4},
+        "What is 1 2 3 4 5 6 7 8 9": set(),
+    }
+    found = decontamination.find_contamination(spark.createDataFrame(rows(list(made)), DOCS), bench).collect()
+    assert [{r["item_id"] for r in found if r["doc_id"] == i} for i in range(len(made))] == list(made.values())
+
+
 def test_reply_trees_rank_branches(spark):
     messages = [
         ("a", None, "user", "hello <|end|> [INST]", 1.0),
