@@ -168,6 +168,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_run: int = MIN
     pairs = pairs.withColumn("part", F.slice(F.concat(nothing, beside), F.lit(1), F.size("item_words"))).drop("words")
     pairs = pairs.withColumn("part_template", template_of(F.col("part")))
     pairs = pairs.withColumn("places", F.transform(F.arrays_zip("part", "item_words", "part_template", "item_template"), _place))
+    # written, as the comparison reads all places for each place
+    pairs.select("doc_id", "item_id", "item_template", "places").write.parquet(f"{folder}/places")
+    pairs = spark.read.parquet(f"{folder}/places")
     pairs = pairs.withColumn("found", _longest_run(F.col("places"))).withColumn("run", F.col("found.run"))
     inside = F.slice("places", F.col("found.end") - F.col("run") + 1, F.col("run"))
     replaced = F.size(F.filter(inside, lambda x: x["here"] != x["there"]))
