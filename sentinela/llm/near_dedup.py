@@ -32,6 +32,7 @@ ROWS = 4
 HALVES = 20
 CELL = 4
 SLOT_BITS = 20
+SLICE = 4096
 
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 32, (2 * HALVES * ROWS, 1), np.uint32) | np.uint32(1)
@@ -66,6 +67,15 @@ def _name(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ _PAIR).sum(dtype=np.uint64, keepdims=True)).astype(np.int64)[0])
 
 
+def _minhashes(shingles: np.ndarray) -> np.ndarray:
+    """The least value of each seeded hash over a set, taken in slices."""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(_SEEDS), np.iinfo(np.uint32).max)
+    for at in range(0, len(short), SLICE):
+        np.minimum(least, (short[at : at + SLICE] * _SEEDS).min(1), out=least)
+    return least
+
+
 def _sketch(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = np.arange(2 * HALVES, dtype=np.uint64)
     for batch in batches:
@@ -75,8 +85,7 @@ def _sketch(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 sizes.append(len(shingles))
                 names.append(_name(shingles) if len(shingles) else None)
                 if len(shingles):
-                    short = (shingles >> np.uint64(32)).astype(np.uint32)
-                    least = (short * _SEEDS).min(1).reshape(2 * HALVES, ROWS).astype(np.uint64)
+                    least = _minhashes(shingles).reshape(2 * HALVES, ROWS).astype(np.uint64)
                     band = numbers + np.uint64(1)
                     for k in range(ROWS):
                         band = mix(band * _PAIR + least[:, k])

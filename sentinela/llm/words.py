@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -57,19 +57,28 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all lower-cased words of a block and each row's offsets into them."""
+def _next_space(data: np.ndarray, at: int) -> int:
+    """Place of the first space from ``at`` on, or the end."""
+    while at < len(data):
+        found = _SPACE[data[at : at + BLOCK_BYTES]]
+        if found.any():
+            return at + int(found.argmax())
+        at += BLOCK_BYTES
+    return len(data)
+
+
+def _piece_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the words of a piece that no word leaves; texts meet at ``cuts``."""
     space = _SPACE[data]
     edge = np.ones(len(data), bool)
     edge[1:] = space[:-1]
-    edge[offsets[:-1][offsets[:-1] < len(data)]] = True
+    edge[cuts[cuts < len(data)]] = True
     starts = np.flatnonzero(edge & ~space)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), starts
     edge = np.ones(len(data), bool)
     edge[:-1] = space[1:]
-    ends_at = offsets[1:][offsets[1:] > 0] - 1
-    edge[ends_at] = True
+    edge[cuts[cuts > 0] - 1] = True
     ends = np.flatnonzero(edge & ~space)
     # a polynomial over the word's bytes, from prefix-free sums of byte * base^(place in word)
     place = np.arange(len(data)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
@@ -77,5 +86,20 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     powers = np.cumprod(np.full(longest, _WORD_BASE, np.uint64))
     value = (_LOWER[data].astype(np.uint64) + np.uint64(1)) * powers[np.minimum(place, longest - 1)]
     value[space] = 0
-    hashes = np.add.reduceat(value, starts)
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return np.add.reduceat(value, starts), starts
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all lower-cased words of a block and each row's offsets into them.
+
+    A long text is read in pieces, so that the memory it takes is a small multiple of its words.
+    """
+    hashes, starts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    while at < len(data):
+        end = _next_space(data, at + BLOCK_BYTES)
+        first, last = np.searchsorted(offsets, [at, end], "left")
+        found, places = _piece_hashes(data[at:end], offsets[first : last + 1][offsets[first : last + 1] <= end] - at)
+        hashes.append(found)
+        starts.append(places + at)
+        at = end
+    return mix(np.concatenate(hashes)), np.searchsorted(np.concatenate(starts), offsets)
