@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from sentinela.sources.tables import read_table, scratch_path
 
 ID_BITS = 32  # a link is the first id, shifted by this, plus the second
-KEPT_PIECES = 500_000
+KEPT_PIECES = 250_000
 KEPT_LETTERS = 40
 ROWS = 256
 FREQUENT = 1 << 18
@@ -61,7 +62,9 @@ class Aligner:
         letters = byte_letters()
         self.first_bytes = {i: bytes(letters.get(c, 0) for c in t) for t, i in self.first.get_vocab(with_added_tokens=False).items()}
         self.second_bytes = [self._piece_bytes(i) for i in range(self.second.get_piece_size())]
+        self.numbers = [str(i) for i in range(max(*self.first_bytes, len(self.second_bytes)) + 1)]
         self.known: dict[str, tuple[int, int, bytes, bytes] | None] = {}
+        self.older = self.known
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.second.id_to_piece(i)
@@ -78,25 +81,27 @@ class Aligner:
     def aligned(self, text: str, a: list[int], b: list[int]) -> tuple[int, int, bytes, bytes] | None:
         """Numbers of tokens, groups as text and links as 64-bit values; None if either side's bytes are not the text's."""
         a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        data = text.encode()
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
+        if not b"".join(a_bytes) == b"".join(b_bytes) == text.encode():
             return None
-        a_ends = dict(zip(np.cumsum([*map(len, a_bytes)]).tolist(), range(len(a)), strict=True))
-        b_ends = dict(zip(np.cumsum([*map(len, b_bytes)]).tolist(), range(len(b)), strict=True))
-        groups, links, i, j = [], array("q"), 0, 0
+        a_ends = dict(zip(accumulate(map(len, a_bytes)), count(1)))
+        b_ends = dict(zip(accumulate(map(len, b_bytes)), count(1)))
+        groups, links, i, j = [], [], 0, 0
         for end in sorted(a_ends.keys() & b_ends.keys()):
-            last_a, last_b = a_ends[end], b_ends[end]
-            groups.append(",".join(map(str, a[i : last_a + 1])) + "|" + ",".join(map(str, b[j : last_b + 1])))
-            links.append((a[last_a] << ID_BITS) + b[last_b])  # a token has a byte at least, so only the last two end here
-            i, j = last_a + 1, last_b + 1
-        return len(a), len(b), ";".join(groups).encode(), links.tobytes()
+            next_i, next_j = a_ends[end], b_ends[end]
+            groups.append(",".join([self.numbers[x] for x in a[i:next_i]]) + "|" + ",".join([self.numbers[x] for x in b[j:next_j]]))
+            links.append((a[next_i - 1] << ID_BITS) + b[next_j - 1])  # a token has a byte at least, so only the last two end here
+            i, j = next_i, next_j
+        return len(a), len(b), ";".join(groups).encode(), array("q", links).tobytes()
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, bytes, bytes]]:
         """The same for whole texts; zeros and no bytes for a text that is null, empty or not kept by a tokenizer."""
         split = [_CUT.split(text) if text else [] for text in texts]
-        if len(self.known) > KEPT_PIECES:
-            self.known = {}
-        new = list(set().union(*split).difference(self.known))
+        if len(self.known) > KEPT_PIECES:  # words that are used again move on from the older ones
+            self.known, self.older = {}, self.known
+        new = set().union(*split).difference(self.known)
+        again = new & self.older.keys()
+        self.known.update((p, self.older[p]) for p in again)
+        new = list(new - again)
         self._learn(new)
         for pieces in split:
             found = [self.known[p] for p in pieces]
