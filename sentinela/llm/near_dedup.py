@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.llm.components import components
@@ -150,9 +150,10 @@ def _rarest(shared, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "component", "size", "rest"])
 
 
-def _mixed(members: DataFrame) -> DataFrame:
+def _mixed(members: DataFrame, *more: Column) -> DataFrame:
     """Keys of buckets that hold more than one component."""
-    return members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
+    ends = [F.min("component").alias("least"), F.max("component").alias("greatest")]
+    return members.groupBy("key").agg(*ends, *more).where("least <> greatest").drop("least", "greatest")
 
 
 def _as_links(found: DataFrame) -> DataFrame:
@@ -172,16 +173,19 @@ class _Search:
         table.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def buckets(self, classes: DataFrame) -> DataFrame:
-        """(key, node, own): the table keys of each class, and how many of its bands others have."""
+    def bands(self, classes: DataFrame) -> DataFrame:
+        """(band, node, place, n): the bands that classes share, and how many have each."""
         bands = classes.select("node", F.posexplode("bands").alias("place", "band"))
-        shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-        by_class = bands.join(shared, "band", "left_semi").groupBy("node").agg(
+        return bands.join(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "band")
+
+    def buckets(self, bands: DataFrame) -> DataFrame:
+        """(key, node, own, x): the table keys of each class, how many shared bands it has, and the key's first band."""
+        by_class = bands.groupBy("node").agg(
             F.collect_list(F.when(F.col("place") < HALVES, F.col("band"))).alias("first"),
             F.collect_list(F.when(F.col("place") >= HALVES, F.col("band"))).alias("second"),
         )
         pairs = by_class.withColumn("own", F.size("first") + F.size("second")).select("node", "own", "second", F.explode("first").alias("x"))
-        return pairs.select("node", "own", "x", F.explode("second").alias("y")).select(F.xxhash64("x", "y").alias("key"), "node", "own")
+        return pairs.select("node", "own", "x", F.explode("second").alias("y")).select(F.xxhash64("x", "y").alias("key"), "node", "own", "x")
 
     def sets(self, name: str, nodes: DataFrame) -> DataFrame:
         """(node, shingles): the full sets of the given nodes."""
@@ -233,7 +237,8 @@ class _Search:
         first = F.min(F.struct("doc_id", "bands")).alias("m")
         classes = sketches.where("node IS NOT NULL").groupBy("node").agg(first, F.min("doc_id").alias("least_id"))
         self.classes = self.kept("classes", classes.select("node", F.col("m.doc_id").alias("first_id"), "least_id", "m.bands"))
-        buckets = self.kept("buckets", self.buckets(self.classes))
+        bands = self.kept("bands", self.bands(self.classes))
+        buckets = self.kept("buckets", self.buckets(bands))
 
         centre = F.min(F.struct((-F.col("own")).alias("own"), "node"))["node"]
         centres = buckets.groupBy("key").agg(centre.alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -242,10 +247,13 @@ class _Search:
         links = self.links("centre", pairs)
         found = self.kept("found", components(links, f"{self.folder}/first"))
 
-        # who is still apart from others in a bucket meets a random one of a few of them
-        joined = buckets.join(centres.where("n > 2").select("key", "n"), "key").join(found, "node", "left")
-        joined = self.kept("joined", joined.select("key", "n", "node", F.coalesce("component", "node").alias("component")))
-        joined = joined.join(_mixed(joined), "key", "left_semi")
+        # who is still apart from others in a bucket meets a random one of a few of them; the
+        # members are told by the bucket's first band, as a class has far fewer bands than keys
+        joined = buckets.join(centres.where("n > 2").select("key"), "key").join(found, "node", "left")
+        joined = joined.select("key", "x", F.coalesce("component", "node").alias("component"))
+        apart = self.kept("apart", _mixed(joined, F.first("x").alias("x")).select(F.col("x").alias("band")).distinct())
+        joined = bands.where(F.col("place") < HALVES).join(apart, "band", "left_semi").join(found, "node", "left")
+        joined = self.kept("joined", joined.select(F.col("band").alias("key"), "n", "node", F.coalesce("component", "node").alias("component")))
         draw = F.xxhash64("node", "key")
         cells = joined.select("key", F.pmod(draw, F.ceil(F.col("n") / CELL)).alias("cell"), draw.alias("draw"), "node", "component")
         leaders = cells.groupBy("key", "cell").agg(F.min(F.struct("draw", "node", "component")).alias("m"))
