@@ -54,7 +54,9 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a control string inside a text is ordinary text
+        self.tokenizer.encode_special_tokens = True  # texts are cut at these before they are encoded
+        self.added = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.control = re.compile("(" + "|".join(map(re.escape, self.added)) + ")" if self.added else r"(?!)")
         self.code = "H" if max(self.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "I"
         self.dtype = np.dtype(self.code)
         self.end = array(self.code, [end_id]).tobytes()
@@ -88,8 +90,18 @@ class PieceEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _around_controls(self, text: str) -> bytes:
+        """Ids of a text that holds control strings, each of which has an id of its own."""
+        parts = [
+            array(self.code, [self.added[part]]).tobytes() if i % 2 else self.encode([part])[0][: -len(self.end)]
+            for i, part in enumerate(self.control.split(text))
+        ]
+        return b"".join(parts) + self.end
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes of ``dtype``, the end id last."""
+        if any(map(self.control.search, texts)):
+            return [self._around_controls(t) if self.control.search(t) else self.encode([t])[0] for t in texts]
         split = [self._pieces(text) for text in texts]
         if len(self.known) > KEPT_PIECES:
             self.known = {}
@@ -211,7 +223,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     """Per document, from the files: doc_id, start over all files, n_tokens and a checksum of its ids."""
     return (
         files.select("path", "base", "part")
-        .repartition("part")
+        .repartition(max(1, files.count()), "part")
         .select("path", "base")
         .mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
     )
