@@ -157,11 +157,11 @@ def _predict(model: LanguageFilter, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "lang_pred", "score"])
 
 
-def _identifiable(model: LanguageFilter, least_score: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose text has a language."""
+def _identifiable(model: LanguageFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose text has more n-grams of a language than false positives would give."""
     for batch in batches:
         names, score = _languages(model, batch["row"].field("text"))
-        yield batch.filter(pa.array((names != "und") & (score >= least_score), pa.bool_()))
+        yield batch.filter(pa.array((names != "und") & (score > 0), pa.bool_()))
 
 
 def predict_language(docs: DataFrame, model: LanguageFilter, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -188,10 +188,15 @@ def identified_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def identifiable_documents(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
+def identifiable_documents(docs: DataFrame) -> DataFrame:
     """Documents whose language can be told, with all their columns.
 
-    Those that are ``und`` or score below ``least_score`` go.
+    Texts that are null, have no letter, or share no more n-grams with any
+    learned language than chance gives go.  If no document says its language,
+    nothing can be told and all stay.
     """
+    model = learn_filter(docs)
+    if not model.languages:
+        return docs
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.mapInArrow(partial(_identifiable, learn_filter(docs), least_score), rows.schema).select("row.*")
+    return rows.mapInArrow(partial(_identifiable, model), rows.schema).select("row.*")

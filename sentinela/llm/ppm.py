@@ -315,4 +315,4 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Scores of all documents, learned from six sevenths of them."""
     docs = read_table(spark, root, "documents")
     scored = score_texts(docs, docs.where(~held_out(F.col("doc_id"))))
-    return scored.withColumn("held_out", held_out(F.col("doc_id")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *(c for c in scored.columns if c != "doc_id"))

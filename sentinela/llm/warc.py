@@ -185,7 +185,7 @@ def read_archives(paths: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
 
     A revisit has one row without data and the digest its header states.
     """
-    return paths.select("path").repartition(F.col("path")).mapInArrow(partial(_read, chunk_bytes), CHUNKS)
+    return paths.select("path").repartition(max(1, paths.count()), "path").mapInArrow(partial(_read, chunk_bytes), CHUNKS)
 
 
 def page_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:

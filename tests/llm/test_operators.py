@@ -324,3 +324,23 @@ def test_archives_round_trip(spark):
         revisits = page_id in (1, 2)
         assert (own[0]["record_type"], own[0]["refers_to"]) == (("revisit", "5") if revisits else ("response", None))
         assert revisits or b"".join(r["data"] for r in own) == payload
+
+
+def test_language_stage_keeps_a_corpus_without_labels(spark):
+    plain = [(1, "some text", None, None, 9), (2, None, None, None, 0)]
+    assert language_id.identifiable_documents(spark.createDataFrame(plain, DOCS)).count() == 2
+    labelled = [(i, "the house and the garden", "en", None, 9) for i in range(3)] + [(9, "123 !", None, None, 5)]
+    assert language_id.identifiable_documents(spark.createDataFrame(labelled, DOCS)).count() == 3
+
+
+def test_control_strings_get_their_own_id():
+    """Random mixtures, made up for this test, encoded piece by piece and whole."""
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(3)
+    encoder = token_files.PieceEncoder(path, 0)
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(path)
+    parts = ["<|endoftext|>", " ", "  ", "a", "Word", " it's", "\n", "é", "<|"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(500)]
+    got = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)]
+    assert got == [e.ids + [0] for e in whole.encode_batch(texts, add_special_tokens=False)]
