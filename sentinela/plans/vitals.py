@@ -25,6 +25,9 @@ from sentinela.sources.sinks import published
 from sentinela.sources.tables import read_table
 
 
+SUMMED = {"oximetria": rules.SPO2, "temperatura": rules.BODY_TEMPERATURE}
+
+
 def vital_readings(readings: DataFrame, ranges: dict | None = None) -> DataFrame:
     """SpO2 and body-temperature readings with a valid time and an in-range value.
 
@@ -71,6 +74,44 @@ def patient_day_vitals(readings: DataFrame, ranges: dict | None = None) -> DataF
     )
 
 
+def vital_sums(readings: DataFrame, sign: int = 1) -> DataFrame:
+    """Readings as counts and sums per patient, day, time and site.
+
+    Sums can be added up, and taken away again with ``sign`` -1, so that a
+    correction updates a patient-day without its other readings.
+    """
+    rows = vital_readings(readings).withColumn("dia", F.to_date("t"))
+    parts = []
+    for name, sensor in SUMMED.items():
+        own = F.col("fk_sensor") == sensor
+        parts.append(F.sum(F.when(own, F.lit(sign)).otherwise(0)).cast("long").alias(f"n_{name}"))
+        parts.append(F.sum(F.when(own, F.col("v") * sign).otherwise(0)).cast(parse.VALUE_DECIMAL).alias(f"soma_{name}"))
+    keys = [F.col("fk_paciente").cast("bigint").alias("fk_paciente"), "dia", "t", F.col("fk_upa").cast("int").alias("fk_upa")]
+    return rows.groupBy(*keys).agg(*parts)
+
+
+def added_sums(sums: DataFrame) -> DataFrame:
+    """Add up sums of the same patient, day, time and site; what has no reading left goes."""
+    totals = [F.sum(f"{part}_{name}").alias(f"{part}_{name}") for name in SUMMED for part in ("n", "soma")]
+    added = sums.groupBy("fk_paciente", "dia", "t", "fk_upa").agg(*totals)
+    return added.where(" OR ".join(f"n_{name} <> 0" for name in SUMMED)).select(
+        *sums.columns[:4], *(F.col(c).cast(t) for c, t in sums.dtypes[4:])
+    )
+
+
+def patient_days_of_sums(sums: DataFrame) -> DataFrame:
+    """What :func:`patient_day_vitals` gives for the readings behind the sums."""
+    def mean(name: str) -> F.Column:
+        n = F.sum(f"n_{name}")
+        return parse.round_half_up(F.when(n > 0, F.sum(f"soma_{name}") / F.nullif(n, F.lit(0))), 1)
+
+    return sums.groupBy("fk_paciente", "dia").agg(
+        F.min("t").alias("primeira_leitura"), F.min("fk_upa").alias("fk_upa"),
+        F.sum(sum(F.col(f"n_{name}") for name in SUMMED)).alias("leituras"),
+        mean("oximetria").alias("oximetria_media"), mean("temperatura").alias("temperatura_media"),
+    )
+
+
 def classify_patient_days(days: DataFrame) -> DataFrame:
     """Add the triage class and colour from the two rounded means."""
     t, o = F.col("temperatura_media"), F.col("oximetria_media")
@@ -92,8 +133,12 @@ def attach_names(days: DataFrame, patients: DataFrame, sites: DataFrame) -> Data
 
 def triage_mart(readings: DataFrame, patients: DataFrame, sites: DataFrame) -> DataFrame:
     """Row per patient-day with means, triage class, colour, arrival and names."""
-    days = classify_patient_days(patient_day_vitals(readings))
-    return attach_names(days, patients, sites).select(
+    return triage_rows(patient_day_vitals(readings), patients, sites)
+
+
+def triage_rows(days: DataFrame, patients: DataFrame, sites: DataFrame) -> DataFrame:
+    """Triage rows of patient-days with their means, first reading and site."""
+    return attach_names(classify_patient_days(days), patients, sites).select(
         F.col("fk_paciente").cast("bigint"),
         "nome",
         "dia",
