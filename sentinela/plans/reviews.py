@@ -199,7 +199,7 @@ def review_site_match_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def opinion_timeline_job(spark: SparkSession, root: str) -> DataFrame:
-    return opinion_timeline(_trusted(spark, root))
+    return opinion_timeline(_trusted(spark, root), read_table(spark, root, "social_posts"))
 
 
 def word_weights_job(spark: SparkSession, root: str) -> DataFrame:

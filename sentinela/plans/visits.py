@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from sentinela import rules
 from sentinela.functions import calendar, classify
+from sentinela.operators.intervals import within_intervals
 from sentinela.operators.joins import spread_key
 from sentinela.operators.ordered import ordered_repair
+from sentinela.operators.quantiles import LOWER_MIDDLE, MEDIAN, UPPER_MIDDLE, values_at_ranks
 from sentinela.plans.readings import trusted_readings, wide_sensor_table
+from sentinela.plans.vitals import vital_readings
 from sentinela.sources.sinks import published
 from sentinela.sources.tables import read_table
 
@@ -201,6 +204,77 @@ def unified_records(
     )
 
 
+def visit_periods(visits: DataFrame) -> DataFrame:
+    """Each visit once, with ``inicio`` and ``fim``: arrival and exit, which may lie on the next day."""
+    v = lower_headers(visits).dropDuplicates(["id_atendimento"])
+    start, end = (clock_on_date(F.col("data"), F.col(c)) for c in ("chegou", "saida"))
+    return v.withColumn("inicio", start).withColumn(
+        "fim", F.when(end < F.col("inicio"), end + F.expr("INTERVAL 1 DAY")).otherwise(end)
+    )
+
+
+def visit_vitals(visits: DataFrame, readings: DataFrame) -> DataFrame:
+    """Vital signs that sensors measured on a patient during each visit, beside those that staff recorded.
+
+    A reading counts in every visit of its patient that was going on, at any
+    site.  Visits without readings, or without an arrival or exit time, stay.
+    """
+    periods = visit_periods(visits).where(F.col("fk_pessoa").isNotNull()).select(
+        F.col("id_atendimento").cast("bigint").alias("id_atendimento"), F.col("fk_pessoa").cast("bigint").alias("fk_paciente"),
+        "inicio", "fim",
+        F.col("temperatura_paciente").cast("double").alias("temperatura_registrada"),
+        F.col("oximetria_paciente").cast("double").alias("oximetria_registrada"),
+    )
+    points = vital_readings(readings).select(F.col("fk_paciente").cast("bigint").alias("fk_paciente"), "fk_sensor", "t", "v")
+    found = within_intervals(points, periods.select("id_atendimento", "fk_paciente", "inicio", "fim"), "fk_paciente", "t", "inicio", "fim")
+
+    def mean(sensor: int) -> F.Column:
+        own = F.when(F.col("fk_sensor") == sensor, F.col("v"))
+        return F.sum(own).cast("double") / F.nullif(F.count(own), F.lit(0))
+
+    measured = found.groupBy("id_atendimento").agg(
+        F.count(F.lit(1)).alias("leituras"),
+        mean(rules.BODY_TEMPERATURE).alias("temperatura_medida"), mean(rules.SPO2).alias("oximetria_medida"),
+    )
+    return periods.join(measured, "id_atendimento", "left").select(
+        "id_atendimento", "fk_paciente", "inicio", "fim", F.coalesce("leituras", F.lit(0)).cast("bigint").alias("leituras"),
+        "temperatura_medida", "oximetria_medida", "temperatura_registrada", "oximetria_registrada",
+    )
+
+
+# Stages of a visit and the clock times between which a patient waits.
+WAITS = {
+    "triagem": ("chegou", "triagem_horario"),
+    "consulta": ("triagem_horario", "consultorio_horario"),
+    "total": ("chegou", "saida"),
+}
+
+
+def visit_wait_times(visits: DataFrame) -> DataFrame:
+    """Median and 90th percentile of the waits of each site, visit date and stage, in minutes.
+
+    Sites are the repaired ones; visits still without one are a group.  A wait
+    that ends at an earlier clock time than it began passed midnight.
+    """
+    v = repaired_visits(visits).dropDuplicates(["id_atendimento"])
+
+    def clock(name: str) -> F.Column:
+        t = clock_on_date(F.lit("2000-01-01"), F.col(name))
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+    waits = F.array(*(
+        F.struct(F.lit(stage).alias("etapa"), F.pmod(clock(end) - clock(start), F.lit(86400)).alias("espera"))
+        for stage, (start, end) in WAITS.items()
+    ))
+    date = F.when(F.col("data").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("data").try_cast("date"))
+    rows = v.select(F.col("fk_upa").cast("int").alias("fk_upa"), date.alias("data"), F.inline(waits)).where("data IS NOT NULL")
+    found = values_at_ranks(rows, ["fk_upa", "data", "etapa"], "espera", MEDIAN | {"p90": lambda n: F.ceil(n * 9 / 10)})
+    return found.select(
+        "fk_upa", "data", "etapa", F.col("n").alias("esperas"),
+        ((F.col(LOWER_MIDDLE) + F.col(UPPER_MIDDLE)) / 120).alias("mediana_min"), (F.col("p90") / 60).alias("p90_min"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -232,3 +306,11 @@ def unified_records_job(spark: SparkSession, root: str, as_of: dt.date = DEFAULT
     return unified_records(
         _aligned(spark, root), read_table(spark, root, "sites"), read_table(spark, root, "patients"), as_of
     )
+
+
+def visit_vitals_job(spark: SparkSession, root: str) -> DataFrame:
+    return visit_vitals(read_table(spark, root, "visits"), read_table(spark, root, "readings"))
+
+
+def visit_wait_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return visit_wait_times(read_table(spark, root, "visits"))

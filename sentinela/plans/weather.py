@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentinela.operators.quantiles import LOWER_MIDDLE, MEDIAN, UPPER_MIDDLE, values_at_ranks
 from sentinela.sources.sinks import published
 from sentinela.sources.tables import read_table
 
@@ -96,7 +97,10 @@ def weather_air(weather: DataFrame, air: DataFrame) -> DataFrame:
     filled_cols = [c for c in a_measures if c in POLLUTANTS]
     # One-row table of exact medians; its size is fixed, so the cross join
     # adds one broadcast row to every joined row.
-    medians = joined.agg(*[F.median(c).alias(f"m_{c}") for c in filled_cols])
+    values = F.array(*[F.struct(F.lit(c).alias("medida"), F.col(c).alias("valor")) for c in filled_cols])
+    middle = values_at_ranks(joined.select(F.inline(values)), ["medida"], "valor", MEDIAN)
+    median = (F.col(LOWER_MIDDLE) + F.col(UPPER_MIDDLE)) / 2
+    medians = middle.agg(*[F.max(F.when(F.col("medida") == c, median)).alias(f"m_{c}") for c in filled_cols])
     out = joined.crossJoin(F.broadcast(medians))
     measures = w_measures + a_measures
     cols = []
