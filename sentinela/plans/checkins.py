@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sentinela import rules
 from sentinela.functions import calendar, classify, parse, text
+from sentinela.sources.sinks import published
 from sentinela.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 5, 1)
@@ -116,11 +117,6 @@ def checkin_identity_misses(readings: DataFrame, patients: DataFrame) -> DataFra
     ).withColumn("nao_encontrados", F.col("escaneamentos") - F.col("encontrados"))
 
 
-def count_unmatched_scans(mart: DataFrame) -> int:
-    """How many scans found no patient (an action, for the run log)."""
-    return mart.where(F.col("nome").isNull()).count()
-
-
 def site_directory(sites: DataFrame) -> DataFrame:
     """Sites for the dashboard menu: id and trimmed name, no blanks or zero ids."""
     name = text.strip_white(F.col("nome"))
@@ -159,15 +155,20 @@ def patient_extract(patients: DataFrame) -> DataFrame:
 # Jobs
 
 
-def checkin_mart_job(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def _mart(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     return checkin_mart(
         read_table(spark, root, "readings"), read_table(spark, root, "patients"),
         read_table(spark, root, "sites"), as_of,
     )
 
 
+def checkin_mart_job(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    published(checkin_identity_misses_job(spark, root), "checkin_identity_misses")
+    return published(_mart(spark, root, as_of), "checkin_mart")
+
+
 def checkin_bands_job(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return checkin_bands(checkin_mart_job(spark, root, as_of))
+    return checkin_bands(_mart(spark, root, as_of))
 
 
 def checkin_distribution_job(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from sentinela import rules
 from sentinela.functions import parse, text
 from sentinela.operators.ids import consecutive_ids
 from sentinela.plans.weather import weather_air
+from sentinela.sources.sinks import published, published_file
 from sentinela.sources.tables import read_table
 
 # Default districts for the synthetic district draw of flu cases: a sample of
@@ -190,7 +191,7 @@ def _cases(spark, root):
 
 
 def flu_symptoms_job(spark: SparkSession, root: str) -> DataFrame:
-    return flu_symptoms(_cases(spark, root))
+    return published_file(flu_symptoms(_cases(spark, root)), "sintomas_gripais.csv")
 
 
 def top_flu_symptoms_job(spark: SparkSession, root: str) -> DataFrame:
@@ -206,7 +207,9 @@ def flu_cases_by_district_day_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yellow_fever_cases_job(spark: SparkSession, root: str) -> DataFrame:
-    return yellow_fever_cases(read_table(spark, root, "fever_cases"))
+    raw = read_table(spark, root, "fever_cases")
+    published(fever_death_date_rejects(raw), "fever_death_date_rejects")
+    return published(yellow_fever_cases(raw), "yellow_fever_cases")
 
 
 def fever_death_date_rejects_job(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +217,7 @@ def fever_death_date_rejects_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def public_visits_clean_job(spark: SparkSession, root: str) -> DataFrame:
-    return public_visits_clean(read_table(spark, root, "public_visits"))
+    return published_file(public_visits_clean(read_table(spark, root, "public_visits")), "atendimentos_publicos.csv")
 
 
 def external_timeline_job(spark: SparkSession, root: str) -> DataFrame:

@@ -110,7 +110,9 @@ def write_snapshot(snapshot: DataFrame, path: str) -> None:
 
 
 def trusted_readings_job(spark: SparkSession, root: str) -> DataFrame:
-    return published(trusted_readings(read_table(spark, root, "readings")), "trusted_readings")
+    readings = read_table(spark, root, "readings")
+    published(reading_quality_audit(readings), "trusted_readings_counts")
+    return published(trusted_readings(readings), "trusted_readings")
 
 
 def reading_quality_audit_job(spark: SparkSession, root: str) -> DataFrame:

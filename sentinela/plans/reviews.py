@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from sentinela import rules
 from sentinela.functions import text
+from sentinela.sources.sinks import published
 from sentinela.sources.tables import read_table
 
 LANDED_FIELDS = [
@@ -86,6 +87,11 @@ def trusted_reviews(landed: DataFrame, aliases: dict[str, str] | None = None) ->
     )
 
 
+def with_semicolons(trusted: DataFrame) -> DataFrame:
+    """Rows that hold a semicolon in any text column, which delimited text must not."""
+    return trusted.where(F.concat_ws(" ", *(c for c, kind in trusted.dtypes if kind == "string")).contains(";"))
+
+
 def review_site_names(raw: DataFrame) -> DataFrame:
     """Distinct (title, canonical name) pairs with review counts."""
     landed = review_landing(raw)
@@ -187,7 +193,11 @@ def review_landing_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trusted_reviews_job(spark: SparkSession, root: str) -> DataFrame:
-    return _trusted(spark, root)
+    dialect = {"sep": ";", "header": True, "nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    written = published(_trusted(spark, root), "trusted_reviews", "csv", **dialect)
+    if not with_semicolons(written).isEmpty():
+        raise ValueError("the trusted reviews still hold semicolons")
+    return written
 
 
 def review_site_names_job(spark: SparkSession, root: str) -> DataFrame:

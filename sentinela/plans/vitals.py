@@ -197,10 +197,15 @@ def legacy_vitals_profile(mart: DataFrame) -> DataFrame:
     )
 
 
+def is_critical(fever: float = 37.8, low_spo2: float = 92) -> F.Column:
+    """Both vitals known, and fever above ``fever`` or SpO2 below ``low_spo2``."""
+    t, o = F.col("temperatura_media"), F.col("oximetria_media")
+    return t.isNotNull() & o.isNotNull() & ((t > fever) | (o < low_spo2))
+
+
 def critical_patients(mart: DataFrame, fever: float = 37.8, low_spo2: float = 92) -> DataFrame:
     """Patient-days with both vitals and fever above ``fever`` or SpO2 below ``low_spo2``."""
-    t, o = F.col("temperatura_media"), F.col("oximetria_media")
-    return mart.where(t.isNotNull() & o.isNotNull() & ((t > fever) | (o < low_spo2))).select(
+    return mart.where(is_critical(fever, low_spo2)).select(
         "fk_upa", "dia", "fk_paciente", "nome", "temperatura_media", "oximetria_media"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.operators.quantiles import LOWER_MIDDLE, MEDIAN, UPPER_MIDDLE, values_at_ranks
-from sentinela.sources.sinks import published
+from sentinela.sources.sinks import published, published_file
 from sentinela.sources.tables import read_table
 
 DAILY_PAYLOAD_SCHEMA = (
@@ -126,4 +126,5 @@ def weather_daily_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_air_job(spark: SparkSession, root: str) -> DataFrame:
-    return weather_air(read_table(spark, root, "weather_hourly"), read_table(spark, root, "air_quality"))
+    joined = weather_air(read_table(spark, root, "weather_hourly"), read_table(spark, root, "air_quality"))
+    return published_file(joined, "clima_qualidade_do_ar.csv")
