@@ -4,77 +4,73 @@ Carrying the last valid value forward, or imputing the median of the last
 three valid values, depends on every earlier row.  A window without a
 partition would move the whole table into one task, and a window partitioned
 by site would put a hot site in one task.  Instead the ordered rows are cut
-into *buckets* by a monotone function of the sort key (for example the hour of
-the timestamp):
+into *pieces* of about equal size: Spark samples the sort key and partitions the
+rows by ranges of it, so a busy hour is split and quiet months share a piece.
 
-1. a window runs inside each bucket (many small, parallel sorts);
-2. each bucket is reduced to a constant-size summary (its last valid value, or
+1. a window runs inside each piece (many parallel sorts), and its rows are
+   written once;
+2. each piece is reduced to a constant-size summary (its last valid value, or
    its last three valid values);
-3. a prefix over the summary table (one row per bucket, small) gives each
-   bucket what it inherits from all earlier buckets;
-4. that carry-in is joined back on the bucket key and merged with the
-   in-bucket state.
+3. a prefix over the summary table (one row per piece, small) gives each
+   piece what it inherits from all earlier pieces;
+4. that carry-in is joined back on the piece and merged with the state inside it.
 
 The result equals a sequential scan over the whole order, whatever the
 partitioning.  Only the summary table is ever ordered as a whole, and its size
-is the number of buckets, not the number of rows.
+is the number of pieces, not the number of rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentinela.sources.tables import written_once
+
 _SEQ = "__seq"
-_BUCKET = "__bucket"
+_PIECE = "__piece"
 
 
-def _bucket_window(by: list[str], order: list[Column]):
-    return Window.partitionBy(*by, _BUCKET).orderBy(*order)
+def _in_pieces(df: DataFrame, by: list[str], order: list[Column]) -> DataFrame:
+    """Rows with their piece of the order, and their number among their group's rows in that piece.
+
+    Later rows of a group are in the same piece or a later one.
+    """
+    pieces = df.repartitionByRange(*by, *order).withColumn(_PIECE, F.spark_partition_id())
+    return pieces.withColumn(_SEQ, F.row_number().over(Window.partitionBy(*by, _PIECE).orderBy(*order)))
 
 
 def _prefix_before(by: list[str]):
-    return Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*by).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def forward_fill(
-    df: DataFrame,
-    value: str,
-    by: list[str],
-    order: list[Column],
-    bucket: Column,
-    out: str | None = None,
-    order_key: list[Column] | None = None,
-) -> DataFrame:
+def forward_fill(df: DataFrame, value: str, by: list[str], order: list[Column], out: str | None = None) -> DataFrame:
     """Replace a null ``value`` by the last earlier non-null value of its group.
 
-    ``by`` names the grouping columns, ``order`` the sort within a group (it
-    must be total up to rows that carry equal values), and ``bucket`` a
-    monotone, non-null function of the sort key that splits a group into
-    ordered pieces.  ``order_key`` gives the same order as plain ascending
-    values (defaults to ``order``, which must then be plain columns); it
-    picks each bucket's last non-null value.  Leading nulls stay null.
+    ``by`` names the grouping columns (null is a group like any other) and
+    ``order`` the sort within a group, which must be total up to rows that carry
+    equal values.  Leading nulls stay null.
     """
-    out = out or value
-    rows = df.withColumn(_BUCKET, bucket)
-    w_in = _bucket_window(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("__local", F.last(value, ignorenulls=True).over(w_in))
-
-    order_key = F.struct(*(order_key or order))
-    summary = rows.groupBy(*by, _BUCKET).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order_key)).alias("__last")
+    upto = Window.partitionBy(*by, _PIECE).orderBy(_SEQ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = written_once(
+        _in_pieces(df, by, order).withColumn("__local", F.last(value, ignorenulls=True).over(upto)), "forward-fill"
     )
+    summary = rows.groupBy(*by, _PIECE).agg(F.max_by("__local", _SEQ).alias("__last"))
     carry = summary.select(
-        *by, _BUCKET, F.last("__last", ignorenulls=True).over(_prefix_before(by)).alias("__carry")
+        *(F.col(c).alias(f"__by_{c}") for c in by), F.col(_PIECE).alias("__of"),
+        F.last("__last", ignorenulls=True).over(_prefix_before(by)).alias("__carry"),
     )
-    joined = rows.join(carry, [*by, _BUCKET], "left")
-    return joined.withColumn(out, F.coalesce("__local", "__carry")).drop("__local", "__carry", _BUCKET)
+    same = [F.col(c).eqNullSafe(F.col(f"__by_{c}")) for c in by]
+    joined = rows.join(carry, reduce(Column.__and__, same, F.col(_PIECE) == F.col("__of")), "left")
+    filled = joined.withColumn(out or value, F.coalesce("__local", "__carry"))
+    return filled.drop("__local", "__carry", "__of", _PIECE, _SEQ, *(f"__by_{c}" for c in by))
 
 
 def ordered_repair(
     df: DataFrame,
     order: list[Column],
-    bucket: Column,
     last_valid: dict[str, Column],
     median_of_last3: dict[str, Column],
 ) -> DataFrame:
@@ -90,24 +86,19 @@ def ordered_repair(
     never count), or null when fewer than three exist.
 
     ``order`` must sort the rows as the repair requires; rows tied on it must
-    be exact copies.  ``bucket`` must be non-null and non-decreasing along
-    ``order``.
+    be exact copies.
     """
-    rows = df.withColumn(_BUCKET, bucket)
-    w = _bucket_window([], order)
-    # A strict total order inside each bucket; tied copies get distinct numbers.
-    rows = rows.withColumn(_SEQ, F.row_number().over(w))
-    ws = Window.partitionBy(_BUCKET).orderBy(_SEQ)
-    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    rows = _in_pieces(df, [], order)
+    before = Window.partitionBy(_PIECE).orderBy(_SEQ).rowsBetween(Window.unboundedPreceding, -1)
 
     for name, expr in {**last_valid, **median_of_last3}.items():
         rows = rows.withColumn(f"__x_{name}", expr)
 
-    # Last valid value strictly before each row, inside the bucket.
+    # Last valid value strictly before each row, inside the piece.
     for name in last_valid:
         rows = rows.withColumn(f"__p_{name}", F.last(f"__x_{name}", ignorenulls=True).over(before))
 
-    # Last three valid values strictly before each row, inside the bucket,
+    # Last three valid values strictly before each row, inside the piece,
     # built by three passes that each look one valid row further back.
     for name in median_of_last3:
         x = F.col(f"__x_{name}")
@@ -125,8 +116,10 @@ def ordered_repair(
         rows = rows.withColumn(f"__t_{name}", triple)
         rows = rows.withColumn(f"__r_{name}", F.last(f"__t_{name}", ignorenulls=True).over(before))
 
-    # Bucket summaries: the last valid value, and the last three valid values
-    # in time order, of each bucket.
+    rows = written_once(rows, "ordered-repair")
+
+    # Piece summaries: the last valid value, and the last three valid values
+    # in order, of each piece.
     aggs = []
     for name in last_valid:
         x = F.col(f"__x_{name}")
@@ -134,10 +127,10 @@ def ordered_repair(
     for name in median_of_last3:
         t = F.col(f"__t_{name}")
         aggs.append(F.max_by(t, F.when(t.isNotNull(), F.col(_SEQ))).alias(f"__s_{name}"))
-    summary = rows.groupBy(_BUCKET).agg(*aggs)
+    summary = rows.groupBy(_PIECE).agg(*aggs)
 
     prefix = _prefix_before([])
-    carry_cols = [F.col(_BUCKET)]
+    carry_cols = [F.col(_PIECE)]
     for name in last_valid:
         carry_cols.append(F.last(f"__s_{name}", ignorenulls=True).over(prefix).alias(f"__c_{name}"))
     carry = summary.select(*carry_cols, *[F.col(f"__s_{n}") for n in median_of_last3])
@@ -145,7 +138,7 @@ def ordered_repair(
     for name in median_of_last3:
         carry = _carry_last3(carry, name)
 
-    out = rows.join(carry.drop(*[f"__s_{n}" for n in median_of_last3]), [_BUCKET], "left")
+    out = rows.join(carry.drop(*[f"__s_{n}" for n in median_of_last3]), [_PIECE], "left")
 
     results = {}
     for name in last_valid:
@@ -165,19 +158,19 @@ def ordered_repair(
 
 
 def _carry_last3(summary: DataFrame, name: str) -> DataFrame:
-    """Add ``__c_<name>``: the last three valid values of all earlier buckets."""
+    """Add ``__c_<name>``: the last three valid values of all earlier pieces."""
     s = F.col(f"__s_{name}")
     own = F.filter(F.array(s["c"], s["b"], s["a"]), lambda v: v.isNotNull()).cast("array<double>")
-    filled = summary.where(s.isNotNull()).select(_BUCKET, own.alias("__own"))
-    # Three non-empty buckets always hold at least three values, so the last
-    # three values up to a bucket come from it and the two non-empty ones before.
-    w3 = Window.orderBy(_BUCKET).rowsBetween(-2, Window.currentRow)
+    filled = summary.where(s.isNotNull()).select(_PIECE, own.alias("__own"))
+    # Three non-empty pieces always hold at least three values, so the last
+    # three values up to a piece come from it and the two non-empty ones before.
+    w3 = Window.orderBy(_PIECE).rowsBetween(-2, Window.currentRow)
     recent = F.flatten(F.collect_list("__own").over(w3))
     upto = filled.select(
-        _BUCKET,
+        _PIECE,
         F.when(F.size(recent) > 3, F.slice(recent, -3, 3)).otherwise(recent).alias(f"__upto_{name}"),
     )
-    with_upto = summary.join(upto, [_BUCKET], "left")
+    with_upto = summary.join(upto, [_PIECE], "left")
     return with_upto.withColumn(
         f"__c_{name}", F.last(f"__upto_{name}", ignorenulls=True).over(_prefix_before([]))
     ).drop(f"__upto_{name}")

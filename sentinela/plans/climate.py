@@ -284,9 +284,7 @@ def _filled_series(rows: DataFrame, by: list[str]) -> DataFrame:
         "v",
         by=by,
         order=[F.col("t").asc(), F.col("v").asc_nulls_first()],
-        bucket=calendar.hour_number(F.col("t")),
         out="filled",
-        order_key=[F.col("t"), F.col("v")],
     )
 
 

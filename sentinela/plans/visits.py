@@ -5,7 +5,7 @@ the sensor readings.
 The repair depends on the whole table in arrival order (a visit with a bad
 site id takes the latest valid id of any earlier visit), so it runs through
 :func:`sentinela.operators.ordered.ordered_repair`, which splits the order
-into hourly buckets and never sorts the whole table in one task.
+into pieces and never sorts the whole table in one task.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ REPAIRED_FIELDS = {
     "temperatura_paciente": rules.VISIT_TEMPERATURE_RANGE,
     "oximetria_paciente": rules.VISIT_SPO2_RANGE,
 }
-# Rows whose arrival time is missing are ordered by id, in buckets of this many ids.
-NULL_TIME_ID_BUCKET = 1 << 20
 
 
 def lower_headers(df: DataFrame) -> DataFrame:
@@ -66,12 +64,6 @@ def repaired_visits(visits: DataFrame) -> DataFrame:
     for name in REPAIRED_FIELDS:
         v = v.withColumn(f"orig_{name}", F.col(name))
     t = F.col("ts_data_hora")
-    bucket = F.struct(
-        t.isNotNull().alias("has_time"),
-        F.when(t.isNull(), F.floor(F.col("id_atendimento") / NULL_TIME_ID_BUCKET))
-        .otherwise(calendar.hour_number(t))
-        .alias("piece"),
-    )
 
     def valid(name: str) -> F.Column:
         rng = REPAIRED_FIELDS[name]
@@ -80,7 +72,6 @@ def repaired_visits(visits: DataFrame) -> DataFrame:
     return ordered_repair(
         v,
         order=[t.asc_nulls_first(), F.col("id_atendimento").asc()],
-        bucket=bucket,
         last_valid={"fk_upa": valid("fk_upa")},
         median_of_last3={
             "temperatura_paciente": valid("temperatura_paciente"),

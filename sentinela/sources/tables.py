@@ -63,3 +63,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared folder for one run."""
     return os.path.join(shared_dir(spark), "sentinela", f"{label}-{uuid.uuid4().hex}")
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that several uses compute it once.
+
+    The rows, and ids that depend on how they were split, then stay as they are
+    when an executor is lost.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
