@@ -56,11 +56,19 @@ def _fold_one(value: str | None) -> str | None:
 
 
 @pandas_udf(StringType())
-def unicode_fold(values: pd.Series) -> pd.Series:
-    """Compatibility-decompose, drop combining marks and upper-case (null-safe)."""
+def _fold_decomposed(values: pd.Series) -> pd.Series:
     return values.map(_fold_one, na_action="ignore")
 
 
+def unicode_fold(c: Column) -> Column:
+    """Compatibility-decompose, drop combining marks and upper-case (null-safe).
+
+    Only texts with other than ASCII characters are sent to Python.
+    """
+    plain = c.rlike(r"\A[\x00-\x7F]*\z")
+    return F.coalesce(F.when(plain, F.upper(c)), _fold_decomposed(F.when(~plain, c)))
+
+
 def ascii_upper_header(name: str) -> str:
     """Fold accents, keep letters, digits and spaces, spaces to '_', upper-case."""
     folded = "".join(ch for ch in unicodedata.normalize("NFKD", name) if not unicodedata.combining(ch))

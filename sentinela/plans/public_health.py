@@ -11,6 +11,7 @@ from sentinela import rules
 from sentinela.functions import parse, text
 from sentinela.operators.ids import consecutive_ids
 from sentinela.plans.weather import weather_air
+from sentinela.sources.delimited import read_text_columns
 from sentinela.sources.sinks import published, published_file
 from sentinela.sources.tables import read_table
 
@@ -186,12 +187,30 @@ def external_timeline(
 # Jobs
 
 
-def _cases(spark, root):
-    return flu_cases(read_table(spark, root, "flu_notifications"))
+# The sources as their publishers give them: semicolon-separated text.
+FLU_TEXT = {
+    "columns": ["idade", "sexo", "sintomas", "municipio", "outrosSintomas", "dataNotificacao", "estado"],
+    "encoding": "UTF-8", "nulls": ("", "null"),
+}
+FEVER_TEXT = {"columns": [*FEVER_REQUIRED, "DT_OBITO"], "encoding": "ISO-8859-1"}
+VISITS_TEXT = {
+    "columns": ["data_do_atendimento", "sexo", "tipo_de_unidade", "descricao_do_procedimento", "descricao_do_cbo", "nacionalidade"],
+    "encoding": "ISO-8859-1",
+}
 
 
-def flu_symptoms_job(spark: SparkSession, root: str) -> DataFrame:
-    return published_file(flu_symptoms(_cases(spark, root)), "sintomas_gripais.csv")
+def _source(spark: SparkSession, root: str, name: str, text_path: str | None, layout: dict) -> DataFrame:
+    """The text files at ``text_path`` if given, else the table ``name``."""
+    return read_text_columns(spark, text_path, **layout) if text_path else read_table(spark, root, name)
+
+
+def _cases(spark: SparkSession, root: str, text_path: str | None = None) -> DataFrame:
+    return flu_cases(_source(spark, root, "flu_notifications", text_path, FLU_TEXT))
+
+
+def flu_symptoms_job(spark: SparkSession, root: str, text_path: str | None = None) -> DataFrame:
+    """Publish the symptoms as one file, from the table or from text files at ``text_path``."""
+    return published_file(flu_symptoms(_cases(spark, root, text_path)), "sintomas_gripais.csv")
 
 
 def top_flu_symptoms_job(spark: SparkSession, root: str) -> DataFrame:
@@ -206,8 +225,9 @@ def flu_cases_by_district_day_job(spark: SparkSession, root: str) -> DataFrame:
     return flu_cases_by_district_day(_cases(spark, root))
 
 
-def yellow_fever_cases_job(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "fever_cases")
+def yellow_fever_cases_job(spark: SparkSession, root: str, text_path: str | None = None) -> DataFrame:
+    """Publish the cases, and the rejected ones beside them, from the table or from text files at ``text_path``."""
+    raw = _source(spark, root, "fever_cases", text_path, FEVER_TEXT)
     published(fever_death_date_rejects(raw), "fever_death_date_rejects")
     return published(yellow_fever_cases(raw), "yellow_fever_cases")
 
@@ -216,8 +236,10 @@ def fever_death_date_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     return fever_death_date_rejects(read_table(spark, root, "fever_cases"))
 
 
-def public_visits_clean_job(spark: SparkSession, root: str) -> DataFrame:
-    return published_file(public_visits_clean(read_table(spark, root, "public_visits")), "atendimentos_publicos.csv")
+def public_visits_clean_job(spark: SparkSession, root: str, text_path: str | None = None) -> DataFrame:
+    """Publish the visits as one file, from the table or from text files at ``text_path``."""
+    raw = _source(spark, root, "public_visits", text_path, VISITS_TEXT)
+    return published_file(public_visits_clean(raw), "atendimentos_publicos.csv")
 
 
 def external_timeline_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.functions import parse
+from sentinela.sources.delimited import conformed, folder_lines, is_whole, whole_file_lines
 from sentinela.sources.encrypted import decrypted_files
 from sentinela.sources.sinks import published
 from sentinela.sources.tables import read_table
@@ -42,45 +43,14 @@ CLIMATE_MEASURES = ["temperatura_minima", "temperatura_maxima", "chuva_mm"]
 SERIAL_DAY_ZERO = 25569  # 1970-01-01 as a spreadsheet's serial day
 
 
-def delimited_fields(line: Column, sep: str) -> Column:
-    """Fields of one line; a separator between double quotes belongs to the value."""
-    fields = F.split(line, f'{sep}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
-    return F.transform(fields, lambda f: F.regexp_replace(F.regexp_replace(f, '^"(.*)"$', "$1"), '""', '"'))
-
-
-def delimited_lines(files: DataFrame, sep: str, encoding: str) -> DataFrame:
-    """(caminho, linha, nomes, campos) for every line but the header and empty ones."""
-    content = F.col("conteudo")
-    text = F.make_valid_utf8(content.cast("string")) if encoding == "UTF-8" else F.decode(content, encoding)
-    lines = files.select("caminho", F.split(text, r"\r?\n", -1).alias("linhas"))
-    names = F.transform(delimited_fields(F.get("linhas", F.lit(0)), sep), lambda n: F.lower(F.trim(n)))
-    each = lines.select("caminho", names.alias("nomes"), F.posexplode("linhas").alias("numero", "linha"))
-    each = each.where((F.col("numero") > 0) & (F.col("linha") != ""))
-    return each.withColumn("campos", delimited_fields(F.col("linha"), sep)).drop("numero")
-
-
-def conformed(lines: DataFrame, columns: dict[str, str], null_token: str = "") -> DataFrame:
-    """Declared columns by name, null where a file lacks one or the field is empty or the null token."""
-
-    def column(name: str, kind: str) -> Column:
-        field = F.get("campos", (F.array_position("nomes", F.lit(name)) - 1).cast("int"))
-        value = F.when((field != "") & (field != null_token), field)
-        return (value if kind == "string" else F.trim(value).try_cast(kind)).alias(name)
-
-    return lines.select(F.col("caminho").alias("arquivo"), *(column(n, k) for n, k in columns.items()))
-
-
-def load_sensor_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Loaded rows, malformed lines with their file, and counts of both per file."""
-    whole = F.size("campos") == F.size("nomes")
+def _loaded(lines: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     loaded = malformed = counts = None
-    for folder, (sep, null_token, encoding) in DIALECTS.items():
-        lines = delimited_lines(files.where(F.col("caminho").startswith(folder)), sep, encoding)
+    for folder, own in lines.items():
         parts = (
-            conformed(lines.where(whole), SENSOR_COLUMNS, null_token),
-            lines.where(~whole).select(F.col("caminho").alias("arquivo"), "linha"),
-            lines.groupBy(F.col("caminho").alias("arquivo")).agg(
-                F.count_if(whole).alias("carregadas"), F.count_if(~whole).alias("malformadas")
+            conformed(own.where(is_whole()), SENSOR_COLUMNS, ("", DIALECTS[folder][1])),
+            own.where(~is_whole()).select(F.col("caminho").alias("arquivo"), "linha"),
+            own.groupBy(F.col("caminho").alias("arquivo")).agg(
+                F.count_if(is_whole()).alias("carregadas"), F.count_if(~is_whole()).alias("malformadas")
             ),
         )
         if loaded is None:
@@ -90,6 +60,21 @@ def load_sensor_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return loaded, malformed, counts
 
 
+def load_sensor_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Loaded rows, malformed lines with their file, and counts of both per file; a file is one row."""
+    return _loaded({
+        folder: whole_file_lines(files.where(F.col("caminho").startswith(folder)), sep, encoding)
+        for folder, (sep, _, encoding) in DIALECTS.items()
+    })
+
+
+def load_sensor_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``load_sensor_files`` over the dialects' folders below ``path``; large files are read in parallel."""
+    return _loaded({
+        folder: folder_lines(spark, f"{path}/{folder}", sep, encoding) for folder, (sep, _, encoding) in DIALECTS.items()
+    })
+
+
 def encrypted_visits(files: DataFrame, key: bytes, folder: str = "atendimentos/") -> DataFrame:
     """Visits of the encrypted daily files under ``folder``; files that do not decrypt are skipped.
 
@@ -97,7 +82,7 @@ def encrypted_visits(files: DataFrame, key: bytes, folder: str = "atendimentos/"
     header are left out.
     """
     plain = decrypted_files(files.where(F.col("caminho").startswith(folder)), key)
-    lines = delimited_lines(plain, ",", "UTF-8").where(F.size("campos") == F.size("nomes"))
+    lines = whole_file_lines(plain, ",", "UTF-8").where(is_whole())
     return conformed(lines, VISIT_COLUMNS).drop("arquivo")
 
 
