@@ -128,6 +128,32 @@ def opinion_timeline(trusted: DataFrame, posts: DataFrame | None = None) -> Data
     return out.select(*first, *[c for c in out.columns if c not in first])
 
 
+def opinion_weekly_balance(raw: DataFrame, posts: DataFrame) -> DataFrame:
+    """Opinions per week and source, and the balance of positive and negative ones in percent.
+
+    A review counts once, as last collected, and so do equal posts.  Opinions
+    without a known sentiment count, but not in the balance.
+    """
+    newest = raw.groupBy("reviewId").agg(F.max_by(F.struct("stars", "publishedAtDate"), "scrapedAt").alias("r"))
+    stars = F.col("r.stars")
+    reviews = newest.select(
+        F.lit("avaliacoes").alias("fonte"), F.col("r.publishedAtDate").alias("quando"),
+        F.when(stars.between(4, 5), "positivo").when(stars.between(1, 2), "negativo").when(stars == 3, "neutro").alias("tipo"),
+    )
+    label = F.regexp_extract(F.lower(text.strip_white(F.col("sentimento"))), "^sentimento_(positivo|negativo|neutro)$", 1)
+    social = posts.distinct().select(F.lit("postagens").alias("fonte"), F.col("dataPublicacao").alias("quando"), label.alias("tipo"))
+    head = F.substring("quando", 1, 10)
+    day = F.when(head.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
+    dated = reviews.unionByName(social).withColumn("dia", day).where(F.col("dia").isNotNull())
+    counts = dated.groupBy(F.date_sub("dia", F.weekday("dia")).alias("semana"), "fonte").agg(
+        F.count(F.lit(1)).alias("opinioes"),
+        *(F.count_if(F.col("tipo") == kind).alias(name) for kind, name in
+          (("positivo", "positivas"), ("negativo", "negativas"), ("neutro", "neutras"))),
+    )
+    known = F.col("positivas") + F.col("negativas") + F.col("neutras")
+    return counts.withColumn("saldo", (F.col("positivas") - F.col("negativas")) * 100 / F.nullif(known, F.lit(0)))
+
+
 def review_tokens(raw: DataFrame) -> DataFrame:
     """Words of each review text with their sentiment and a sort key.
 
@@ -212,6 +238,10 @@ def opinion_timeline_job(spark: SparkSession, root: str) -> DataFrame:
     return opinion_timeline(_trusted(spark, root), read_table(spark, root, "social_posts"))
 
 
+def opinion_weekly_balance_job(spark: SparkSession, root: str) -> DataFrame:
+    return opinion_weekly_balance(read_table(spark, root, "reviews"), read_table(spark, root, "social_posts"))
+
+
 def word_weights_job(spark: SparkSession, root: str) -> DataFrame:
     return word_weights(review_tokens(read_table(spark, root, "reviews")))
 
