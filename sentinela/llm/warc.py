@@ -1,7 +1,8 @@
 """Web archives as a table of chunks, for reading and for writing.
 
 A record is any number of rows (record_id, chunk_no, data, ...), each with at
-most ``chunk_bytes`` of payload, so no task ever holds a whole record.  Each row
+most ``chunk_bytes`` of payload.  Payloads are cut where they are read, so joins,
+sorts, writers and readers hold a chunk at a time, never a whole record.  Each row
 carries the SHA-1 and the length of the payload up to its end; the last row of a
 record has the digest and length of it all.
 
@@ -188,42 +189,52 @@ def read_archives(paths: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
     return paths.select("path").repartition(max(1, paths.count()), "path").mapInArrow(partial(_read, chunk_bytes), CHUNKS)
 
 
-def page_records(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """What to archive for each page: payload, digest, record_type and refers_to.
+def revisited(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
+    """Pages to archive as revisits: page_id, payload_digest, and refers_to, the page they revisit.
 
     Of pages with equal payloads of ``revisit_bytes`` or more, those with the
-    largest page_id are responses and the others revisit it.  A null html is an
-    empty payload.  Pages without an id are always responses; rows that repeat
-    the largest id are too.
+    largest page_id are responses and the others revisit it.  Pages without
+    an id are always responses; rows that repeat the largest id are too.
+    """
+    large = pages.where((F.col("payload_bytes") >= revisit_bytes) & F.col("page_id").isNotNull()).select("page_id", "payload_digest")
+    copies = large.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("_least"))
+    copies = copies.where(F.col("_least") < F.col("refers_to")).drop("_least")
+    return large.distinct().join(copies, "payload_digest").where(F.col("page_id") < F.col("refers_to"))
+
+
+def page_chunks(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Chunk rows to archive for each page, sorted for ``write_archives``.
+
+    A null html is an empty payload.  Revisits have one row without data.  Only
+    the small table of ``revisited`` is matched by digest, so pages with equal
+    html never meet in one task.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    hashed = pages.select("page_id", "url", "html").withColumns(
-        {"payload_digest": F.sha1(payload), "payload_bytes": F.octet_length(payload).cast("long")}
-    )
-    large = hashed.where((F.col("payload_bytes") >= revisit_bytes) & F.col("page_id").isNotNull())
-    copies = large.groupBy("payload_digest").agg(F.max("page_id").alias("first"), F.min("page_id").alias("_least"))
-    copies = copies.where(F.col("_least") < F.col("first")).drop("_least")
-    revisits = F.col("page_id") < F.col("first")
-    return hashed.join(copies, "payload_digest", "left").select(
+    sized = {"payload_digest": F.sha1(payload), "payload_bytes": F.octet_length(payload).cast("long")}
+    again = revisited(pages.select("page_id", "html").withColumns(sized).drop("html"), revisit_bytes)
+    # rows may share an id, so each has a number that keeps its chunks together
+    rows = pages.select("page_id", "url", "html").withColumns(sized | {"_row": F.monotonically_increasing_id()})
+    chunks = chunked(rows, payload, chunk_bytes).drop("html").join(again, ["page_id", "payload_digest"], "left")
+    revisit = F.col("refers_to").isNotNull()
+    chunks = chunks.where(~revisit | (F.col("chunk_no") == 0)).select(
         F.coalesce(F.col("page_id").cast("string"), F.lit("none")).alias("record_id"),
-        F.when(revisits, F.lit("revisit")).otherwise(F.lit("response")).alias("record_type"),
+        F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")).alias("record_type"),
         F.col("url").alias("uri"),
-        F.when(revisits, F.col("first").cast("string")).alias("refers_to"),
+        F.col("refers_to").cast("string").alias("refers_to"),
         "payload_bytes",
         "payload_digest",
-        payload.alias("payload"),
+        "chunk_no",
+        (revisit | ((F.col("chunk_no") + 1) * chunk_bytes >= F.col("payload_bytes"))).alias("last"),
+        F.when(revisit, F.lit(b"")).otherwise(F.col("data")).alias("data"),
+        "_row",
     )
+    return chunks.sortWithinPartitions("_row", "chunk_no").drop("_row")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page, read the archives back, and return what they say about each page."""
     folder = scratch_path(spark, "warc")
-    records = page_records(read_table(spark, root, "pages"))
-    records = records.withColumn("payload", F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b"")))
-    chunks = chunked(records, F.col("payload")).drop("payload")
-    stored = F.when(F.col("record_type") == "response", F.col("payload_bytes")).otherwise(F.lit(0))
-    chunks = chunks.withColumn("last", (F.col("chunk_no") + 1) * CHUNK_BYTES >= stored)
-    archives = write_archives(chunks, folder, "2026-01-01T00:00:00Z")
+    archives = write_archives(page_chunks(read_table(spark, root, "pages")), folder, "2026-01-01T00:00:00Z")
     ends = read_archives(archives).where("last")
     return ends.select(
         F.expr("try_cast(record_id AS bigint)").alias("page_id"),

@@ -306,13 +306,11 @@ def test_archives_round_trip(spark):
     large = "é" * 40_000
     pages = [(1, "http://a/ b\n", large), (2, None, large), (5, "u", large), (3, "u", "small"), (4, "u", "small"), (None, "u", large), (6, "u", None)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
-    records = warc.page_records(table)
-    chunks = warc.chunked(records, F.col("payload"), 1000).drop("payload")
-    chunks = chunks.withColumn("last", (F.col("chunk_no") + 1) * 1000 >= F.col("payload_bytes"))
-    chunks = chunks.where("record_type = 'response' OR last").withColumn("chunk_no", F.when(F.col("record_type") == "response", F.col("chunk_no")).otherwise(0))
+    chunks = warc.page_chunks(table, chunk_bytes=1000)
     archives = warc.write_archives(chunks, scratch_path(spark, "test-warc"), "2026-01-01T00:00:00Z")
     read = warc.read_archives(archives, 700).collect()
     assert max(len(r["data"]) for r in read) == 700
+    assert warc.page_chunks(table.limit(0)).isEmpty()
     by_id = collections.defaultdict(list)
     for r in read:
         by_id[r["record_id"]].append(r)
