@@ -79,7 +79,9 @@ def order_rules(docs: DataFrame, rules: dict[str, str] = RULES, rows: int = SAMP
     """Rule names by falling rejections per second on up to ``rows`` texts of ``docs``."""
     spark = docs.sparkSession
     folder = scratch_path(spark, "rule-sample")
-    docs.select("text").limit(rows).write.parquet(f"{folder}/texts")
+    # twice the rows wanted come from all over the table, so that few texts are gathered for the limit
+    share = min(1.0, 2 * rows / max(1, docs.count()))
+    docs.select("text").sample(share, seed=1).limit(rows).write.parquet(f"{folder}/texts")
     with_measures(spark.read.parquet(f"{folder}/texts")).write.parquet(f"{folder}/measured")
     sample = spark.read.parquet(f"{folder}/measured")
     worth = {}
