@@ -49,12 +49,6 @@ def severity_color(t: Column, o: Column) -> Column:
     return _chain(list(zip(severity_conditions(t, o), colours[:-1])), colours[-1])
 
 
-def severity_color_of_label(label: Column) -> Column:
-    """Colour for a class label; unknown labels take the normal colour."""
-    mapping = F.create_map(*[F.lit(x) for pair in rules.SEVERITY_CLASSES for x in pair])
-    return F.coalesce(F.try_element_at(mapping, label), F.lit(rules.SEVERITY_CLASSES[-1][1]))
-
-
 def legacy_profile_conditions(t: Column, o: Column) -> list[Column]:
     """Conditions of the older six-class profile, in priority order."""
     return [

@@ -73,15 +73,6 @@ def repaired_number(col: Column | str) -> Column:
     return F.when(digits.rlike(r"^([0-9]+[.]?[0-9]*|[.][0-9]+)$"), digits.try_cast("double"))
 
 
-def leading_number(col: Column | str) -> Column:
-    """Spreadsheet-style coercion: first comma to a dot, then the leading number.
-
-    ``'23,5°C'`` gives 23.5, ``'-4abc'`` gives -4; text with no leading number
-    gives null.  Alias of :func:`sheet_number`.
-    """
-    return sheet_number(col)
-
-
 def first_comma_to_dot(col: Column | str) -> Column:
     """Replace only the first comma by a dot."""
     return F.regexp_replace(_c(col), r"^([^,]*),", "$1.")
@@ -114,22 +105,11 @@ def computed_once(df):
     return df.select(F.inline(F.array(F.struct("*"))))
 
 
-def first_date(col: Column | str, formats: list[str]) -> Column:
-    """First format among ``formats`` that parses the text as a date wins."""
-    c = _c(col)
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
-
-
 def round_half_up(col: Column | str, places: int) -> Column:
     """Half-up rounding to ``places`` decimals, returned as a double."""
     return F.round(_c(col), places).cast("double")
 
 
-def round_half_even(col: Column | str, places: int) -> Column:
-    """Half-to-even rounding to ``places`` decimals, returned as a double."""
-    return F.bround(_c(col), places).cast("double")
-
-
 def truncate_toward_zero(col: Column | str) -> Column:
     """Drop the fraction, keeping the sign (``-2.7`` gives -2)."""
     c = _c(col)
