@@ -16,7 +16,6 @@ windows of suffixes that agree only in part.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
