@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 def delimited_fields(line: Column, sep: str) -> Column:
     """Fields of one line; a separator between double quotes belongs to the value."""
     fields = F.split(line, f'{sep}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
-    return F.transform(fields, lambda f: F.regexp_replace(F.regexp_replace(f, '^"(.*)"$', "$1"), '""', '"'))
+    quoted = F.transform(fields, lambda f: F.regexp_replace(F.regexp_replace(f, '^"(.*)"$', "$1"), '""', '"'))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, sep, -1))
 
 
 def _header_names(line: Column, sep: str) -> Column:
@@ -28,10 +29,15 @@ def _decoded(content: Column, encoding: str) -> Column:
 
 
 def whole_file_lines(files: DataFrame, sep: str, encoding: str) -> DataFrame:
-    """Every line but the header and empty ones of files given as rows (``caminho``, ``conteudo``)."""
+    """Every line but the header and empty ones of files given as rows (``caminho``, ``conteudo``).
+
+    The files are dealt out first, as one part of the table may hold them all.
+    """
+    files = files.select("caminho", "conteudo").repartition("caminho")
     lines = files.select("caminho", F.split(_decoded(F.col("conteudo"), encoding), r"\r?\n", -1).alias("linhas"))
-    names = _header_names(F.get("linhas", F.lit(0)), sep)
-    each = lines.select("caminho", names.alias("nomes"), F.posexplode("linhas").alias("numero", "linha"))
+    # the header is read before the lines are told apart, or each line would carry its whole file along
+    lines = lines.select("caminho", _header_names(F.get("linhas", F.lit(0)), sep).alias("nomes"), "linhas")
+    each = lines.select("caminho", "nomes", F.posexplode("linhas").alias("numero", "linha"))
     each = each.where((F.col("numero") > 0) & (F.col("linha") != ""))
     return each.withColumn("campos", delimited_fields(F.col("linha"), sep)).drop("numero")
 

@@ -28,6 +28,16 @@ def test_sensor_files_of_both_dialects(spark):
     assert sorted(map(tuple, counts.collect())) == [("sensores/a.csv", 2, 1), ("sensores_antigos/b.csv", 1, 1)]
 
 
+def test_sensor_file_of_many_lines(spark):
+    line = "2026-02-01T10:00:00,23.5,2,1,3,\n"
+    text = "data_hora,valor,fk_sensor,fk_unid_medida,fk_upa,fk_paciente\n" + line * 40_000
+    files = spark.createDataFrame([("sensores/a.csv", bytearray(text.encode()))], FILES)
+    loaded, malformed, counts = raw_zone.load_sensor_files(files)
+    assert loaded.where("valor = '23.5' AND fk_upa = 3").count() == 40_000
+    assert malformed.isEmpty()
+    assert [tuple(r) for r in counts.collect()] == [("sensores/a.csv", 40_000, 0)]
+
+
 def test_climate_files_that_are_no_list_are_skipped(spark):
     texts = ['[{"data":"2025-01-02","chuva_mm":3},\n{"x":1}]', '{"error":true}', '[{"data":"2025-01-01"}', "[] trailing"]
     files = spark.createDataFrame([(f"clima/{i}", bytearray(t.encode())) for i, t in enumerate(texts)], FILES)
