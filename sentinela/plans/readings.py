@@ -16,6 +16,7 @@ from sentinela.sources.sinks import published
 from sentinela.sources.tables import read_table, shared_dir
 
 TRUSTED_COLUMNS = ["data_hora", "valor", "fk_sensor", "fk_unid_medida", "fk_upa"]
+ROWS_A_TASK = 500_000
 
 
 def _rule_violation(value: F.Column, rule_set: dict) -> F.Column:
@@ -74,20 +75,28 @@ def reading_quality_audit(readings: DataFrame, rule_set: dict | None = None) ->
     )
 
 
-def wide_sensor_table(trusted: DataFrame) -> DataFrame:
-    """One row per (time, site) with head count, room temperature and humidity.
+def wide_sensor_table(readings: DataFrame) -> DataFrame:
+    """One row per (time, site) of the trusted readings with head count, room temperature and humidity.
 
     The pivot values are listed up front, so no extra job is needed to find
     them; each measure is the smallest value of its kind in the group.
+
+    Nearly every reading has a group of its own, so grouping before rows are
+    dealt out would only fill memory.  They are dealt to as many tasks as keep
+    the groups of each bounded.
     """
+    tasks = readings.count() // ROWS_A_TASK + 1
     sensor, unit, v = F.col("fk_sensor"), F.col("fk_unid_medida"), F.col("valor")
-    return trusted.groupBy(
-        parse.wall_time("data_hora").alias("data_hora"), F.col("fk_upa")
-    ).agg(
-        F.min(F.when(sensor == rules.HEAD_COUNT, v)).alias("qtd_pessoas"),
-        F.min(F.when((sensor == rules.ROOM) & (unit == rules.CELSIUS), v)).alias("temperatura_ambiente"),
-        F.min(F.when((sensor == rules.ROOM) & (unit == rules.PERCENT), v)).alias("umidade"),
+    measures = {
+        "qtd_pessoas": F.when(sensor == rules.HEAD_COUNT, v),
+        "temperatura_ambiente": F.when((sensor == rules.ROOM) & (unit == rules.CELSIUS), v),
+        "umidade": F.when((sensor == rules.ROOM) & (unit == rules.PERCENT), v),
+    }
+    rows = trusted_readings(readings).select(
+        parse.wall_time("data_hora").alias("data_hora"), "fk_upa", *(m.alias(name) for name, m in measures.items())
     )
+    dealt = rows.repartition(tasks, "data_hora", "fk_upa")
+    return dealt.groupBy("data_hora", "fk_upa").agg(*(F.min(name).alias(name) for name in measures))
 
 
 def reading_snapshot(readings: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -120,7 +129,7 @@ def reading_quality_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wide_sensor_table_job(spark: SparkSession, root: str) -> DataFrame:
-    return wide_sensor_table(trusted_readings(read_table(spark, root, "readings")))
+    return wide_sensor_table(read_table(spark, root, "readings"))
 
 
 def reading_snapshot_job(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:

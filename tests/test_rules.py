@@ -126,3 +126,14 @@ def test_triage_rounding_is_exact(spark):
     df = spark.createDataFrame(rows, "data_hora string, valor string, fk_sensor int, fk_upa int, fk_paciente long")
     day = vitals.patient_day_vitals(df).first()
     assert day.temperatura_media == 36.6 and day.fk_upa == 1 and day.leituras == 2
+
+
+def test_wide_table_keeps_few_rows_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(readings, "ROWS_A_TASK", 100)
+    rows = spark.range(4000, numPartitions=1).select(
+        F.date_format(F.timestamp_seconds("id"), "yyyy-MM-dd'T'HH:mm:ss").alias("data_hora"), F.lit("23,5").alias("valor"),
+        F.lit(2).alias("fk_sensor"), F.lit(1).alias("fk_unid_medida"), F.lit(3).alias("fk_upa"),
+    )
+    wide = readings.wide_sensor_table(rows)
+    assert wide.where("temperatura_ambiente = 23.5 AND umidade IS NULL").count() == 4000
+    assert wide.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).head()[0] < 200
