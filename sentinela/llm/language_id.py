@@ -30,7 +30,7 @@ GRAMS_PER_LANGUAGE = 4000
 SLOT_BITS = 17
 PROBES = 3
 DRAWS = 1 << 40
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 _LETTERS = np.arange(256, dtype=np.uint8)
 _LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 32
