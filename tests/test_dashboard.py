@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from sentinela.plans import checkins, climate, dashboard, vitals
-from sentinela.sources.sinks import client_zone, latest_together
+from sentinela.sources.sinks import client_zone, latest, latest_together
 from sentinela.sources.tables import read_table
 
 
@@ -56,6 +56,6 @@ def test_one_site_and_day_is_a_slice_of_all(spark, small):
 
 def test_check_ins_are_published_with_their_misses(spark, small):
     mart = checkins.checkin_mart_job(spark, small)
-    misses = spark.read.parquet(client_zone(spark, "checkin_identity_misses"))
+    misses = latest(spark, client_zone(spark, "checkin_identity_misses"))
     assert misses.agg({"escaneamentos": "sum"}).head()[0] == checkins.scans(read_table(spark, small, "readings")).count()
     assert mart.where("nome IS NULL").count() == misses.agg({"nao_encontrados": "sum"}).head()[0]
